@@ -92,7 +92,7 @@ def _resolved_ms(rec: Column, member: str) -> Column:
     return F.when(V.is_absent_or_null(top), from_link).otherwise(V.integer_value(top))
 
 
-def check_records(elements: DataFrame) -> DataFrame:
+def check_records(elements: DataFrame, keep=("file_path", "page_num", "position")) -> DataFrame:
     """Type each exploded element and mark it valid or not.
 
     Input columns ``file_path, page_num, position, record`` (VARIANT). Adds
@@ -114,7 +114,7 @@ def check_records(elements: DataFrame) -> DataFrame:
         F.when(ok, _resolved_ms(rec, "start")).alias("fund_start_ms"),
         F.when(ok, _resolved_ms(rec, "end")).alias("fund_end_ms"),
     ]
-    return with_reason.select("file_path", "page_num", "position", "record", "is_valid", "reason", *typed)
+    return with_reason.select(*keep, "record", "is_valid", "reason", *typed)
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
