@@ -9,13 +9,23 @@ rules are then checked field by field on the VARIANT value, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the text column ``text`` parsed once into VARIANT (NULL if invalid).
+
+    The parse is the output of a one-element generator, so the optimizer cannot push
+    later filters below it and inline the parse into every check of the document;
+    each body is parsed exactly once.
+    """
+    return df.select("*", F.explode_outer(F.array(F.try_parse_json(F.col(text)))).alias(name))
+
+
 def field(value: Column, name: str) -> Column:
     """The member ``name`` of a JSON object as VARIANT; SQL NULL when absent."""
     return F.variant_get(value, f"$.{name}", "variant")

@@ -58,8 +58,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``totalPages`` and ``totalSize`` are integer-valued and whose ``project`` is a list
     or absent (an empty list).
     """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = pages.withColumn("_doc", doc)
+    parsed = V.with_parsed_json(pages, "body", "_doc")
     d = F.col("_doc")
     project = V.field(d, "project")
     project_list = V.as_array(project)
@@ -102,9 +101,8 @@ def explode_records(parsed_pages: DataFrame) -> DataFrame:
 
     Columns: ``file_path, page_num, position`` (0-based) and ``record``.
     """
-    return parsed_pages.where(F.col("is_valid")).select(
-        "file_path", "page_num", F.posexplode("records").alias("position", "record")
-    )
+    exploded = parsed_pages.select("file_path", "page_num", F.posexplode_outer("records").alias("position", "record"))
+    return exploded.where(F.col("position").isNotNull())
 
 
 def explode_projects(pages: DataFrame) -> DataFrame:

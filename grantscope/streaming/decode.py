@@ -25,7 +25,7 @@ DECODED_COLUMNS = [
 
 def decode_messages(events: DataFrame) -> DataFrame:
     """Each message typed as a record, with ``is_valid``, ``error_type`` and ``error``."""
-    parsed = events.withColumn("record", F.try_parse_json(F.col("event_value")))
+    parsed = V.with_parsed_json(events, "event_value", "record")
     checked = R.check_records(parsed, keep=MESSAGE_KEYS + ["event_value"])
     reason = F.col("reason")
     error_type = (
