@@ -135,8 +135,16 @@ def with_fund_dates(records: DataFrame) -> DataFrame:
 
 
 def decode_text(records: DataFrame, columns=DECODED_COLUMNS) -> DataFrame:
-    """Decode HTML character references once in the title and the searched text."""
-    return records.withColumns({c: decode_entities(F.col(c)) for c in columns})
+    """Decode HTML character references once in the title and the searched text.
+
+    Only values holding an ``&`` can contain a reference, so only those cross into
+    Python; every other value is passed to the UDF as NULL and kept as it is.
+    """
+    def decoded(c: str) -> Column:
+        text = F.col(c)
+        return F.coalesce(decode_entities(F.when(text.contains("&"), text)), text)
+
+    return records.withColumns({c: decoded(c) for c in columns})
 
 
 def funder_filter(records: DataFrame, funder: str = DEFAULT_FUNDER) -> DataFrame:
