@@ -99,15 +99,16 @@ def funding_landscape(latest_projects: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def growth_trends(all_tags: DataFrame) -> DataFrame:
-    """Distinct funded projects per category and start quarter against the mean of the
-    category's previous four quarterly rows (rows, not calendar quarters)."""
+def growth_trends(all_tags: DataFrame, by: tuple[str, ...] = ("category",)) -> DataFrame:
+    """Distinct funded projects per category (or other ``by`` groups) and start quarter
+    against the mean of the group's previous four quarterly rows (rows, not calendar
+    quarters)."""
     quarterly = (
         all_tags.where(F.col("start_date").isNotNull())
-        .groupBy("category", F.trunc("start_date", "quarter").alias("quarter"))
+        .groupBy(*by, F.trunc("start_date", "quarter").alias("quarter"))
         .agg(F.count_distinct("project_id").cast("long").alias("projects_funded"))
     )
-    trailing = Window.partitionBy("category").orderBy("quarter").rowsBetween(-C.GROWTH_BASELINE_ROWS, -1)
+    trailing = Window.partitionBy(*by).orderBy("quarter").rowsBetween(-C.GROWTH_BASELINE_ROWS, -1)
     with_base = quarterly.withColumn("trailing_baseline", F.avg("projects_funded").over(trailing)).withColumn(
         "baseline_quarters_available", F.count(F.lit(1)).over(trailing).cast("long")
     )
@@ -115,7 +116,7 @@ def growth_trends(all_tags: DataFrame) -> DataFrame:
     usable = (rows >= C.GROWTH_MIN_BASELINE_ROWS) & b.isNotNull() & (b != 0)
     ratio = (n - b) / b
     return with_base.select(
-        "category", "quarter", "projects_funded", "trailing_baseline", "baseline_quarters_available",
+        *by, "quarter", "projects_funded", "trailing_baseline", "baseline_quarters_available",
         F.when(usable, F.round(ratio * 100, 1)).alias("growth_rate_pct"),
         F.coalesce(usable & (b > 0) & (ratio > C.ACCELERATION_RATIO), F.lit(False)).alias("is_accelerating"),
     )
@@ -125,3 +126,24 @@ def sorted_tags(tags: DataFrame) -> DataFrame:
     """Keyword tags in export order with their 1-based rank."""
     cols = ["project_id", "keyword", "category", "start_date", "title", "status", "found_in", "ingested_at"]
     return with_rank(tags.select(*cols), sorted_tag_order())
+
+
+def funder_growth_trends(all_tags: DataFrame) -> DataFrame:
+    """Growth trends per lead funder and category (rows without a funder are left out).
+
+    The window groups are (funder, category) pairs, so a dominant funder's quarters
+    spread over as many groups as it has categories; each group holds one row per
+    quarter with projects, which is small.
+    """
+    named = all_tags.where(F.col("lead_funder").isNotNull())
+    return growth_trends(named, by=("lead_funder", "category"))
+
+
+def tag_lifetimes(tag_loads: DataFrame) -> DataFrame:
+    """When each (project_id, keyword) tag was first and last loaded, and in how many
+    distinct load times, over the raw tag history."""
+    return tag_loads.groupBy("project_id", "keyword").agg(
+        F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"),
+        F.count_distinct("ingested_at").cast("long").alias("loads"),
+    )

@@ -49,6 +49,14 @@ def growth_trends(spark: SparkSession, root: str) -> DataFrame:
     return M.growth_trends(all_keyword_tags(spark, root))
 
 
+def funder_growth_trends(spark: SparkSession, root: str) -> DataFrame:
+    return M.funder_growth_trends(all_keyword_tags(spark, root))
+
+
+def keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return M.tag_lifetimes(read_table(spark, root, ALL_TAG_LOADS))
+
+
 def sorted_tags(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER) -> DataFrame:
     return M.sorted_tags(keyword_tags(spark, root, funder))
 
