@@ -4,6 +4,7 @@ accumulation and the weekly refresh of every table."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from grantscope.sources.tables import (
 )
 from grantscope.streaming.jobs import read_batches
 
+log = logging.getLogger(__name__)
+
 
 def resume_missing_pages(spark: SparkSession, root: str, max_pages: int | None = None) -> DataFrame:
     """Full-crawl page numbers a restart still has to fetch."""
@@ -114,14 +117,19 @@ def publish_projects(
     messages = publish_messages(ingest.prepared_records(ingest.landed_pages(spark, root), funder))
     sent = Observation("published")
     observed = messages.observe(sent, F.count(F.lit(1)).alias("sent"))
-    if kafka_servers:
-        (observed.select(F.col("event_key").alias("key"), F.col("event_value").alias("value"))
-         .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
-         .option("kafka.acks", "all").option("kafka.retries", "5").save())
-        return messages
     folder = out or f"{run_dir(spark, 'publish_projects')}/messages"
-    observed.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    try:
+        if kafka_servers:
+            (observed.select(F.col("event_key").alias("key"), F.col("event_value").alias("value"))
+             .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
+             .option("kafka.acks", "all").option("kafka.retries", "5").save())
+        else:
+            observed.write.mode("overwrite").parquet(folder)
+    except Exception:
+        log.error("publish failed: %s messages sent before the failure are unknown", "some")
+        raise
+    log.info("published %d messages, 0 failed", sent.get.get("sent", 0))
+    return messages if kafka_servers else spark.read.parquet(folder)
 
 
 def accumulate_ingestions(

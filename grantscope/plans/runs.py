@@ -19,7 +19,8 @@ from grantscope.session import run_dir
 from grantscope.sinks import csv as csv_sink
 from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, load_rows, read_stored
 from grantscope.sources import pages as P
-from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS, read_table
+from grantscope.operators.tagging import keyword_array, with_search_text
+from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS, read_table, spread
 
 TAG_SCHEMA = (
     "project_id string, title string, status string, lead_funder string, grant_category string, "
@@ -56,21 +57,30 @@ def top_funders(spark: SparkSession, root: str, k: int = 10, **params) -> DataFr
 
 
 def ingest_counters(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER, url_prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
-    """Per-page counters of a one-funder run with running totals in page order."""
+    """Per-page counters of a one-funder run with running totals in page order.
+
+    One pass: every valid page keeps a row even without records (``posexplode_outer``),
+    each record's tag count is the size of its matched-keyword list (no explode), and
+    one aggregate per page adds them up.
+    """
     pages = ingest.landed_pages(spark, root)
-    valid_pages = P.parse_pages(pages).where(F.col("is_valid")).select("file_path", "page_num", F.col("record_count").alias("records"))
-    checked = ingest.checked_elements(pages)
-    elements = checked.groupBy("file_path").agg(
-        F.count_if(F.col("is_valid")).alias("valid"),
-        F.count_if(F.col("is_valid") & (F.col("lead_funder") == F.lit(funder))).alias("funder_matches"),
+    parsed = P.parse_pages(spread(pages)).where(F.col("is_valid"))
+    elements = parsed.select("file_path", "page_num", F.posexplode_outer("records").alias("position", "record"))
+    checked = R.check_records(elements)
+    mine = F.col("is_valid") & (F.col("lead_funder") == F.lit(funder))
+    records = R.decode_text(checked.withColumn("_mine", F.coalesce(mine, F.lit(False))))
+    text = with_search_text(records)
+    keywords = keyword_array(ingest.taxonomy(spark, root))
+    hits = F.size(F.filter(keywords, lambda k: F.col("combined_text").contains(k["keyword"])))
+    per_page = text.groupBy("file_path", "page_num").agg(
+        F.count("position").cast("long").alias("records"),
+        F.count_if(F.col("is_valid")).cast("long").alias("valid"),
+        F.count_if(F.col("_mine")).cast("long").alias("funder_matches"),
+        F.coalesce(F.sum(F.when(F.col("_mine"), hits)), F.lit(0)).cast("long").alias("tag_rows"),
     )
-    tags = ingest.tag_rows(ingest.prepared_records(pages, funder), ingest.taxonomy(spark, root), ingest.run_timestamp(pages), url_prefix)
-    tag_counts = tags.groupBy("file_path").agg(F.count(F.lit(1)).alias("tag_rows"))
-    counters = valid_pages.join(elements, "file_path", "left").join(tag_counts, "file_path", "left").select(
-        "file_path", "page_num", "records",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["valid"]],
-        (F.col("records") - F.coalesce(F.col("valid"), F.lit(0))).cast("long").alias("skipped"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["funder_matches", "tag_rows"]],
+    counters = per_page.select(
+        "file_path", "page_num", "records", "valid", (F.col("records") - F.col("valid")).alias("skipped"),
+        "funder_matches", "tag_rows",
     )
     return with_running_totals(
         counters, [F.col("page_num").asc(), F.col("file_path").asc()],
