@@ -126,7 +126,7 @@ def publish_projects(
         else:
             observed.write.mode("overwrite").parquet(folder)
     except Exception:
-        log.error("publish failed: %s messages sent before the failure are unknown", "some")
+        log.error("publishing to %s failed after Spark's task retries", topic if kafka_servers else folder)
         raise
     log.info("published %d messages, 0 failed", sent.get.get("sent", 0))
     return messages if kafka_servers else spark.read.parquet(folder)

@@ -67,3 +67,14 @@ def test_keywords_are_normalised_on_load(spark):
 def test_entities_decoded_before_tagging(spark):
     rec = record(abstractText="machine&#32;learning", techAbstractText=None, potentialImpact=None)
     assert {k for k, _, _ in pairs(tags_of(spark, [rec]))} == {"machine learning"}
+
+
+def test_large_taxonomy_path_matches_inline_path(spark, monkeypatch):
+    from grantscope.operators import tagging
+
+    recs = [record(abstractText="a stable diffusion model on hybrid cloud, Robert compiles laws", potentialImpact="slurm"),
+            record(id="b", abstractText="machine", techAbstractText="", potentialImpact="learning")]
+    inline = pairs(tags_of(spark, recs))
+    monkeypatch.setattr(tagging, "MAX_INLINE_KEYWORDS", 3)
+    large = pairs(tags_of(spark, recs))
+    assert large == inline
