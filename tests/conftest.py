@@ -27,6 +27,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
     )
     for key, value in JOB_SQL_CONF.items():
         builder = builder.config(key, value)
