@@ -76,16 +76,22 @@ def fetch_pages(
     extra_params: dict | None = None,
     transport: Transport = http_get,
     delay: float = 0.25,
+    backoff: float = 2.0,
 ) -> DataFrame:
     """Fetch the listed pages in Spark tasks and return them as landed page rows
-    (``file_path, cache, page_num, landed_at, body``)."""
+    (``file_path, cache, page_num, landed_at, body``).
+
+    ``delay`` is the pause between requests of a task, ``backoff`` the first retry wait.
+    """
     params = dict(extra_params or {})
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for n in batch["page_num"].tolist():
-                body = fetch_with_retry(transport, f"{base_url.rstrip('/')}/projects", {"p": int(n), "s": page_size, **params})
+                body = fetch_with_retry(
+                    transport, f"{base_url.rstrip('/')}/projects", {"p": int(n), "s": page_size, **params}, backoff=backoff
+                )
                 pretty = json.dumps(json.loads(body), indent=2)
                 out.append((f"{cache}/page_{int(n):04d}.json", cache, int(n), dt.datetime.now(dt.timezone.utc), pretty))
                 time.sleep(delay)

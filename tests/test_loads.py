@@ -45,10 +45,7 @@ def test_missing_pages_and_fetch_with_retries(spark):
             return 503, ""
         return 200, json.dumps({"page": n, "size": 20, "totalPages": 5, "totalSize": 1, "project": []})
 
-    import grantscope.sources.api as api_module
-
-    api_module.time.sleep = lambda s: None
-    fetched = api.fetch_pages(api.missing_pages(landed).coalesce(1), "https://api.test", transport=fake, delay=0).collect()
+    fetched = api.fetch_pages(api.missing_pages(landed).coalesce(1), "https://api.test", transport=fake, delay=0, backoff=0).collect()
     assert sorted(r["file_path"] for r in fetched) == ["full/page_0002.json", "full/page_0004.json", "full/page_0005.json"]
     assert all(json.loads(r["body"])["page"] == r["page_num"] for r in fetched)
 
