@@ -157,8 +157,8 @@ def _score_texts(frequent: np.ndarray, counts: np.ndarray, classes: WordClasses,
                     batch.column("doc_id").slice(first, texts),
                     pa.array(np.diff(cuts)),
                     pa.array(model),
-                    pa.array(n_known),
-                    pa.array(weight),
+                    pa.array(n_known, pa.int64()),
+                    pa.array(weight, pa.float64()),
                     pa.ListArray.from_arrays(rare, pa.array(hashes[fresh])),
                     pa.ListArray.from_arrays(rare, pa.array(times)),
                 ]
