@@ -61,7 +61,7 @@ class SuffixTree:
 
 def root_tree(counts: np.ndarray) -> SuffixTree:
     """The tree without any context, from the number of each symbol."""
-    return SuffixTree(np.zeros(1, np.int64), ((counts + 1) / (counts.sum() + len(counts)))[None, :])
+    return SuffixTree(np.zeros(1, np.int64), ((counts + 1 / len(counts)) / (counts.sum() + 1))[None, :])
 
 
 def longer_contexts(contexts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
