@@ -40,12 +40,6 @@ FACET_FALLBACK_MIN_START = "2020-01-01"
 # Commit size of the chunked backfill, in pages.
 BACKFILL_PAGES_PER_COMMIT = 1000
 
-# Tag rows a stream batch collects before it is appended.
-STREAM_FLUSH_ROWS = 50
-
-# Largest taxonomy that is inlined into the tagging expression.
-MAX_INLINE_KEYWORDS = 20000
-
 # Fields searched for keywords, in found_in order: (source field, column).
 SEARCHED_FIELDS = [
     ("abstractText", "abstract_text"),

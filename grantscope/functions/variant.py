@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_END = "end of text"
 
 
 def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -21,9 +22,17 @@ def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
 
     The parse is the output of a one-element generator, so the optimizer cannot push
     later filters below it and inline the parse into every check of the document;
-    each body is parsed exactly once.
+    each body is parsed exactly once. The parser ignores what follows the first value, so
+    the text is parsed as the first element of a list whose second element marks its end.
     """
-    return df.select("*", F.explode_outer(F.array(F.try_parse_json(F.col(text)))).alias(name))
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
+    alone = F.transform(F.array(whole), lambda pair: F.when(_is_alone(pair), F.variant_get(pair, "$[0]", "variant")))
+    return df.select("*", F.explode_outer(alone).alias(name))
+
+
+def _is_alone(pair: Column) -> Column:
+    """Whether exactly one value stands before the end mark."""
+    return F.try_variant_get(pair, "$[1]", "string") == _END
 
 
 def field(value: Column, name: str) -> Column:
@@ -62,10 +71,8 @@ def integer_value(value: Column, allow_bool: bool = True) -> Column:
     """
     k = kind(value)
     as_long = F.try_variant_get(value, "$", "bigint")
-    as_dec = F.try_variant_get(value, "$", "decimal(38,9)")
-    whole_number = (k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")) & (
-        as_dec == as_long.cast("decimal(38,9)")
-    )
+    as_double = F.try_variant_get(value, "$", "double")
+    whole_number = (k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")) & (as_double == as_long.cast("double"))
     integer_text = (k == "STRING") & F.trim(F.try_variant_get(value, "$", "string")).rlike(_INTEGER_TEXT)
     ok = k.isin(*_INT_KINDS) | whole_number | integer_text
     if allow_bool:

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscope.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
 
 def _sorted_partitions(df: DataFrame, order: list) -> DataFrame:
     """Range-sort ``df`` and checkpoint it with each row's partition and local index,
     so every later pass sees the same partitions."""
+    shared_dir(df.sparkSession)
     return (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

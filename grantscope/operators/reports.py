@@ -140,11 +140,9 @@ def monthly_timeline(selected: DataFrame) -> DataFrame:
     return selected.where(F.col("start_date").isNotNull()).groupBy(month).agg(F.count(F.lit(1)).alias("projects"))
 
 
-def category_axes(tags: DataFrame, limit: int = C.MAX_INLINE_KEYWORDS) -> list[str]:
+def category_axes(tags: DataFrame) -> list[str]:
     """The distinct categories of the unfiltered tags (bounded by the taxonomy)."""
-    rows = tags.select("category").where(F.col("category").isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many categories for a co-occurrence matrix")
+    rows = tags.select("category").where(F.col("category").isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -1,49 +1,30 @@
 """Keyword tagging: a theta join of records and taxonomy on substring containment.
 
-A taxonomy of up to :data:`MAX_INLINE_KEYWORDS` keywords is inlined as a literal array
-and every record keeps the keywords its combined text contains (``filter`` +
-``explode``). This stays inside the JVM, needs no shuffle and keeps overlapping matches
-such as ``hybrid cloud`` and ``cloud``. A larger taxonomy is matched with one
-Aho-Corasick automaton per task (``mapInPandas``), which finds every keyword in one
-scan of the text, overlaps included. ``found_in`` names the searched fields that hold
-the keyword on their own; a phrase spanning two fields leaves it empty.
+The taxonomy is a configuration table, so it becomes one literal array and every record
+keeps the keywords its combined text contains (``filter`` + ``explode``). This stays
+inside the JVM, needs no shuffle and keeps overlapping matches such as ``hybrid cloud``
+and ``cloud``. ``found_in`` names the searched fields that hold the keyword on their own;
+a phrase spanning two fields leaves it empty.
 """
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Iterator
+import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.config import MAX_INLINE_KEYWORDS, SEARCHED_FIELDS
+from grantscope.config import SEARCHED_FIELDS
 from grantscope.functions.text import combined_text
 
 _LOWER = {col: f"_lc_{col}" for _, col in SEARCHED_FIELDS}
 
 
-@dataclasses.dataclass(frozen=True)
-class LargeTaxonomy:
-    """A taxonomy too large to inline: matched per task with Aho-Corasick."""
-
-    pairs: DataFrame
-
-
-def keyword_array(taxonomy_pairs: DataFrame):
-    """The normalised taxonomy as a literal ``array<struct<keyword, category>>``, or a
-    :class:`LargeTaxonomy` when it has more than :data:`MAX_INLINE_KEYWORDS` rows.
-
-    Only a bounded number of rows is ever collected to decide.
-    """
-    rows = taxonomy_pairs.select("keyword", "category").limit(MAX_INLINE_KEYWORDS + 1).collect()
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        return LargeTaxonomy(taxonomy_pairs.select("keyword", "category"))
-    rows = sorted(rows, key=lambda r: r["keyword"])
-    if not rows:
-        return F.array().cast("array<struct<keyword:string,category:string>>")
-    return F.array(*[F.struct(F.lit(r["keyword"]).alias("keyword"), F.lit(r["category"]).alias("category")) for r in rows])
+def keyword_array(taxonomy_pairs: DataFrame) -> Column:
+    """The normalised taxonomy as a literal ``array<struct<keyword, category>>``."""
+    rows = sorted(taxonomy_pairs.select("keyword", "category").collect(), key=lambda r: r["keyword"])
+    pairs = json.dumps([r.asDict() for r in rows])
+    return F.from_json(F.lit(pairs), "array<struct<keyword:string,category:string>>")
 
 
 def with_search_text(records: DataFrame) -> DataFrame:
@@ -59,51 +40,6 @@ def _found_in(keyword: Column) -> Column:
     )
 
 
-def _automaton(pairs: list[tuple[str, str]]):
-    try:
-        import ahocorasick
-    except ImportError:
-        return None
-    machine = ahocorasick.Automaton()
-    for keyword, category in pairs:
-        machine.add_word(keyword, (keyword, category))
-    machine.make_automaton()
-    return machine
-
-
-def _large_taxonomy_hits(searchable: DataFrame, taxonomy: LargeTaxonomy, keep: list[str]) -> DataFrame:
-    """Matched (category, keyword) per record via a per-task Aho-Corasick automaton.
-
-    The keyword list is shipped to the tasks once as a broadcast variable; it is the
-    taxonomy itself, a configuration table, not data that grows with the records.
-    """
-    spark = searchable.sparkSession
-    pairs = [(r["keyword"], r["category"]) for r in taxonomy.pairs.toLocalIterator()]
-    shared = spark.sparkContext.broadcast(pairs)
-    lowered = list(_LOWER.values())
-    cols = keep + lowered
-    in_schema = searchable.select(*cols, "combined_text").schema
-    out_fields = [f.simpleString().replace(":", " ", 1) for f in in_schema.fields if f.name in cols]
-    schema = ", ".join(out_fields + ["_category string", "_keyword string"])
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = _automaton(shared.value)
-        for batch in batches:
-            rows = []
-            texts = batch["combined_text"].tolist()
-            for base, text in zip(batch[cols].itertuples(index=False, name=None), texts):
-                text = text or ""
-                if machine is not None:
-                    found = {value for _, value in machine.iter(text)}
-                else:
-                    found = {(k, c) for k, c in shared.value if k in text}
-                rows.extend(list(base) + [c, k] for k, c in sorted(found))
-            yield pd.DataFrame(rows, columns=cols + ["_category", "_keyword"])
-
-    hits = searchable.select(*cols, "combined_text").mapInPandas(match, schema)
-    return hits.select(*cols, F.struct(F.col("_keyword").alias("keyword"), F.col("_category").alias("category")).alias("_tag"))
-
-
 def tag_records(records: DataFrame, keywords, keep: list[str]) -> DataFrame:
     """One row per record and contained keyword, with ``category``, ``keyword`` and
     ``found_in`` after the ``keep`` columns.
@@ -113,14 +49,6 @@ def tag_records(records: DataFrame, keywords, keep: list[str]) -> DataFrame:
     columns are dropped right after tagging, so no later shuffle moves them.
     """
     searchable = with_search_text(records)
-    if isinstance(keywords, LargeTaxonomy):
-        exploded = _large_taxonomy_hits(searchable, keywords, keep)
-        return exploded.select(
-            *keep,
-            F.col("_tag.category").alias("category"),
-            F.col("_tag.keyword").alias("keyword"),
-            _found_in(F.col("_tag.keyword")).alias("found_in"),
-        )
     text = F.col("combined_text")
     hits = F.filter(keywords, lambda k: text.contains(k["keyword"]))
     exploded = searchable.select(*keep, *_LOWER.values(), F.explode(hits).alias("_tag"))

@@ -140,11 +140,14 @@ def ingest_all_projects(
     rejects_dir: str | None = None,
     pages: DataFrame | None = None,
     return_tags: bool = False,
+    keep_rejects: bool = True,
 ) -> DataFrame:
     """One pass over the full-cache pages -> wide project rows and all-funder tags.
 
-    The decoded records are checkpointed once and feed both outputs. Returns the
-    run's project rows (or, with ``return_tags``, its tag rows).
+    The decoded records are checkpointed once and feed both outputs. Pages with a bad
+    envelope are recorded unless another ingest of the same pages does it
+    (``keep_rejects``). Returns the run's project rows (or, with ``return_tags``, its tag
+    rows).
     """
     folder = _run_folder(spark, "ingest_all_projects", None)
     pages = landed_pages(spark, root) if pages is None else pages
@@ -152,7 +155,8 @@ def ingest_all_projects(
     records = prepared_records(pages).checkpoint()
     projects = R.project_rows(records, stamp, url_prefix, keep=SOURCE_ORDER)
     tags = tag_rows(records, taxonomy(spark, root), stamp, url_prefix).checkpoint()
-    P.rejected_pages(pages).write.mode("append").parquet(rejects_dir or f"{folder}/rejected_pages")
+    if keep_rejects:
+        P.rejected_pages(pages).write.mode("append").parquet(rejects_dir or f"{folder}/rejected_pages")
     load_rows(projects, project_target or f"{folder}/project_loads", PROJECT_COLUMNS, SOURCE_ORDER, overwrite, allow_empty)
     load_rows(tags, tag_target or f"{folder}/all_tag_loads", TAG_COLUMNS, SOURCE_ORDER + ["keyword"], overwrite, True)
     exports = export_dir or f"{folder}/exports"

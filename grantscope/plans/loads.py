@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from grantscope.operators import marts as M
 from grantscope.operators import staging as S
 from grantscope.plans import checks, ingest
 from grantscope.plans.streams import run_tag_stream, TAG_SCHEMA
-from grantscope.session import hadoop_fs, run_dir
+from grantscope.session import hadoop_fs, path_exists, run_dir
 from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, load_rows, read_stored, replace_mart
 from grantscope.sources import api
 from grantscope.sources.tables import (
@@ -32,15 +33,16 @@ def resume_missing_pages(spark: SparkSession, root: str, max_pages: int | None =
     return api.missing_pages(landed, max_pages)
 
 
-def _committed_chunks(spark: SparkSession, target: str) -> set[int]:
-    fs, jtarget = hadoop_fs(spark, target)
-    if not fs.exists(jtarget):
-        return set()
-    return {
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(jtarget)
-        if s.isDirectory() and s.getPath().getName().startswith("chunk=")
-    }
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write completed, in name order."""
+    fs, jpattern = hadoop_fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(jpattern) or [])
+
+
+def _backfilled_files(spark: SparkSession, run: str) -> DataFrame:
+    """The landed files that the commits of a backfill cover."""
+    ledgers = _finished(spark, f"{run}/commit-*/files")
+    return spark.read.schema("file_path string").parquet(*ledgers) if ledgers else spark.createDataFrame([], "file_path string")
 
 
 def chunked_backfill(
@@ -53,39 +55,33 @@ def chunked_backfill(
     restart: bool = False,
     max_commits: int | None = None,
 ) -> DataFrame:
-    """Backfill the one-funder tag table in commits of at most ``pages_per_commit``.
-
-    Commit k holds the tag rows of full-cache pages numbered
-    ``k*pages_per_commit + 1 .. (k+1)*pages_per_commit`` and is written as its own
-    partition folder ``chunk=k`` by a dynamic partition overwrite, so it appears
-    whole or not at all and a replay replaces it. Progress is the set of committed
-    chunks: a ``restart`` skips them; a new backfill replaces the table with its
-    first commit. ``max_commits`` stops early (as an interrupted run would).
-    Returns the table's rows.
+    """Backfill one-funder tag rows in commits of at most ``pages_per_commit`` page numbers.
+
+    Each backfill has a folder ``run-N`` in ``target``, and each commit one in there: first
+    the tag ``rows``, then the landed ``files`` they came from, which makes the commit
+    count. A ``restart`` continues the newest backfill with all files that no commit covers,
+    among them pages that landed late; otherwise a new backfill begins, and the rows of the
+    one before stay readable where they are. ``max_commits`` stops early, as an interrupted
+    run would. Returns the rows of all commits.
     """
     table = target or f"{run_dir(spark, 'chunked_backfill')}/funder_tag_loads"
+    runs = sorted({path.rsplit("/", 3)[1] for path in _finished(spark, f"{table}/run-*/commit-*/files")})
+    number = int(runs[-1].removeprefix("run-")) if runs else 0
+    run = f"{table}/run-{number if restart and runs else number + 1:06d}"
     pages = ingest.landed_pages(spark, root)
-    top = pages.agg(F.max("page_num")).first()[0] or 0
-    chunks = range(0, (top + pages_per_commit - 1) // pages_per_commit)
-    done = _committed_chunks(spark, table) if restart else set()
-    commits = 0
+    open_pages = pages.join(_backfilled_files(spark, run), "file_path", "left_anti")
+    part = F.floor((F.col("page_num") - 1) / pages_per_commit)
+    parts = sorted(r[0] for r in open_pages.select(part).distinct().collect())
     taxonomy_pairs = ingest.taxonomy(spark, root)
-    for k in chunks:
-        if k in done or (max_commits is not None and commits >= max_commits):
-            continue
-        lo, hi = k * pages_per_commit + 1, (k + 1) * pages_per_commit
-        part = pages.where(F.col("page_num").between(lo, hi))
+    for k in parts[:max_commits]:
+        batch = open_pages.where(part == k).select(*pages.columns).checkpoint()
+        commit = f"{run}/commit-{uuid.uuid4().hex}"
         stamp = dt.datetime.now(dt.timezone.utc)
-        rows = ingest.tag_rows(ingest.prepared_records(part, funder), taxonomy_pairs, stamp, url_prefix)
-        out = rows.select(*TAG_COLUMNS).withColumn("chunk", F.lit(k))
-        first_of_new = not restart and commits == 0
-        mode = "static" if first_of_new else "dynamic"
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("chunk")
-        writer.parquet(table)
-        commits += 1
-    if not _committed_chunks(spark, table):
-        return spark.createDataFrame([], TAG_SCHEMA)
-    return spark.read.parquet(table).select(*TAG_COLUMNS)
+        rows = ingest.tag_rows(ingest.prepared_records(batch, funder), taxonomy_pairs, stamp, url_prefix)
+        rows.select(*TAG_COLUMNS).write.parquet(f"{commit}/rows")
+        batch.select("file_path").write.parquet(f"{commit}/files")
+    written = [path.removesuffix("files") + "rows" for path in _finished(spark, f"{run}/commit-*/files")]
+    return spark.read.schema(TAG_SCHEMA).parquet(*written) if written else spark.createDataFrame([], TAG_SCHEMA)
 
 
 def publish_messages(records: DataFrame) -> DataFrame:
@@ -161,14 +157,14 @@ def refresh_all(
 ) -> DataFrame:
     """The weekly run: ingest both branches, rebuild staging and the five marts, check.
 
-    Raw tables are appended in ``warehouse`` (by default a fresh run folder seeded
-    with copies of the stored tables). Marts are published only after both ingests
+    Raw tables are appended in ``warehouse`` (by default a fresh run folder), where a
+    missing one starts as a copy of the stored table. Marts are published only after both ingests
     succeeded; the check results are written beside them. ``ingested_at`` defaults to
     a time after every stored load. Returns the rebuilt signal mart.
     """
     folder = warehouse or run_dir(spark, "refresh_all")
-    if warehouse is None:
-        for name in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS):
+    for name in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS):
+        if not path_exists(spark, f"{folder}/{name}"):
             _copy_table(spark, root, name, folder)
     tables = {n: f"{folder}/{n}" for n in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS)}
     pages = ingest.landed_pages(spark, root)
@@ -181,7 +177,7 @@ def refresh_all(
                               export_dir=f"{folder}/exports", rejects_dir=f"{folder}/rejected_pages", pages=pages)
     ingest.ingest_all_projects(spark, root, ingested_at, url_prefix, project_target=tables[PROJECT_LOADS],
                                tag_target=tables[ALL_TAG_LOADS], export_dir=f"{folder}/exports",
-                               rejects_dir=f"{folder}/rejected_pages", pages=pages)
+                               pages=pages, keep_rejects=False)
     raw = {n: spark.read.parquet(p) for n, p in tables.items()}
     marts_dir = f"{folder}/marts"
     latest_funder = S.latest_funder_tags(raw[FUNDER_TAG_LOADS], funder)

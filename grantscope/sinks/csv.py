@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": TIMESTAMP_FORMAT,
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -116,7 +116,7 @@ def fund_link_starts(record: Column) -> Column:
     """Integer-valued ``start`` of every FUND link of a record (NULLs kept)."""
     links = F.try_variant_get(record, "$.links.link", "array<variant>")
     fund = F.filter(links, lambda link: V.string_value(V.field(link, "rel")) == "FUND")
-    return F.transform(fund, lambda link: V.integer_value(V.field(link, "start")))
+    return F.transform(fund, lambda link: V.integer_value(V.field(link, "start"), allow_bool=False))
 
 
 def _with_earliest_date(pages: DataFrame) -> DataFrame:

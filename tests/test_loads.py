@@ -18,14 +18,28 @@ def _cmp(df):
     return sorted((tuple(r) for r in df.select(*TAG_COLUMNS[:-1]).collect()), key=str)
 
 
-def test_backfill_survives_a_stop_and_restart(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
-    target = f"{scratch}/tags"
-    loads.chunked_backfill(spark, root, target=target, pages_per_commit=10, max_commits=1)
-    assert loads._committed_chunks(spark, target) == {0}
-    done = loads.chunked_backfill(spark, root, target=target, pages_per_commit=10, restart=True)
-    assert loads._committed_chunks(spark, target) == {0, 1, 2, 3}
-    assert _cmp(done) == _cmp(ingest.funder_tag_rows(spark, root))
+def test_backfill_survives_a_stop_and_takes_late_pages(spark, data_dir, scratch):
+    landed = spark.read.parquet(f"{data_dir}/sf0.01/grant_pages.parquet")
+    taxonomy = spark.read.parquet(f"{data_dir}/sf0.01/keyword_taxonomy.parquet")
+    early, whole, target = f"{scratch}/early", f"{scratch}/whole", f"{scratch}/tags"
+    for root, pages in ((early, landed.where("page_num <> 5")), (whole, landed)):
+        pages.write.parquet(f"{root}/grant_pages.parquet")
+        taxonomy.write.parquet(f"{root}/keyword_taxonomy.parquet")
+    first = loads.chunked_backfill(spark, early, target=target, pages_per_commit=10, max_commits=1)
+    assert 0 < first.count() < ingest.funder_tag_rows(spark, early).count()
+    done = loads.chunked_backfill(spark, early, target=target, pages_per_commit=10, restart=True)
+    assert _cmp(done) == _cmp(ingest.funder_tag_rows(spark, early))
+    late = loads.chunked_backfill(spark, whole, target=target, pages_per_commit=10, restart=True)
+    assert _cmp(late) == _cmp(ingest.funder_tag_rows(spark, whole))
+    assert late.count() > done.count()
+
+
+def test_weekly_refresh_starts_a_new_warehouse(spark, data_dir, scratch):
+    root, warehouse = f"{data_dir}/sf0.001", f"{scratch}/warehouse"
+    signal = loads.refresh_all(spark, root, warehouse=warehouse)
+    assert signal.count() == spark.read.parquet(f"{warehouse}/marts/project_signal").count() > 0
+    rejected = [r[0] for r in spark.read.parquet(f"{warehouse}/rejected_pages").select("file_path").collect()]
+    assert len(rejected) == len(set(rejected))
 
 
 def test_missing_pages_and_fetch_with_retries(spark):

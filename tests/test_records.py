@@ -24,8 +24,8 @@ def valid_of(spark, records_list):
 
 def test_base_record_is_valid_and_keeps_id_and_funder(spark):
     row = valid_of(spark, [record()]).first()
-    assert row["project_id"] == "proj-001"
-    assert row["lead_funder"] == "Innovate UK"
+    assert row["project_id"] == "7B-HEDGEROW"
+    assert row["lead_funder"] == "Meadow Fund"
 
 
 def test_invalid_records_are_rejected_without_losing_the_page(spark):
@@ -92,7 +92,7 @@ def test_epoch_edges(spark):
 
 def test_start_year_and_null_dates(spark):
     rows = R.with_fund_dates(valid_of(spark, [record(), record(id="x", end=None)])).orderBy("project_id").collect()
-    assert rows[0]["start_date"].year == 2022
+    assert rows[0]["start_date"].year == 2024
     assert rows[1]["end_date"] is None
 
 
@@ -115,9 +115,9 @@ def test_combined_text_lower_case_and_fields(spark):
 
 
 def test_funder_filter_is_exact(spark):
-    recs = [record(id="a", leadFunder="Innovate UK"), record(id="b", leadFunder="EPSRC"),
-            record(id="c", leadFunder="innovate uk"), record(id="d", leadFunder="Innovate UK "), record(id="e", leadFunder=None)]
-    kept = R.funder_filter(valid_of(spark, recs), "Innovate UK")
+    recs = [record(id="a", leadFunder="Meadow Fund"), record(id="b", leadFunder="Harbour Trust"),
+            record(id="c", leadFunder="meadow fund"), record(id="d", leadFunder="Meadow Fund "), record(id="e", leadFunder=None)]
+    kept = R.funder_filter(valid_of(spark, recs), "Meadow Fund")
     assert [r["project_id"] for r in kept.collect()] == ["a"]
 
 
@@ -152,3 +152,21 @@ def test_explode_keeps_elements_as_json(spark):
     rows = P.explode_projects(pages_df(spark, [page_body(recs)])).orderBy("position").collect()
     assert [json.loads(r["record"]) for r in rows][1:] == [7, [1]]
     assert [r["position"] for r in rows] == [0, 1, 2]
+
+
+def test_text_after_the_object_is_no_json_page(spark):
+    body = page_body([record()])
+    bodies = [body, body + " \n", body + " trailing", body + body, body + "," + body, body + "] junk"]
+    rows = P.page_json_scan(pages_df(spark, bodies)).orderBy("page_num").collect()
+    assert [r["is_valid"] for r in rows] == [True, True, False, False, False, False]
+
+
+def test_tiny_fraction_is_no_integer(spark):
+    rows = checked(spark, [record(start=1.0000000001), record(id="b", start=1.0)]).collect()
+    assert [r["is_valid"] for r in rows] == [False, True]
+
+
+def test_boolean_is_no_fund_start(spark):
+    links = {"link": [{"rel": "FUND", "start": True}, {"rel": "FUND", "start": 1704067200000}]}
+    row = P.page_earliest_date(pages_df(spark, [page_body([record(links=links)])])).first()
+    assert row["earliest_date"] == dt.date(2024, 1, 1)

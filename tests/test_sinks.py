@@ -23,15 +23,15 @@ def _rows(spark, titles):
 
 
 def test_csv_round_trip_with_awkward_text(spark, scratch):
-    titles = ['comma, here', 'a "quoted" word', "two\nlines", "", None]
+    titles = ['comma, here', 'a "quoted" word', "two\nlines", "", None, " lead trail ", "   "]
     rows = _rows(spark, titles)
     path = csv_sink.write_csv(rows, scratch, "funder_tags", RUN, [F.col("project_id")])
     assert os.path.basename(path) == "funder_tags_20261207_0605.csv"
     with open(local_path(path)) as fh:
         assert fh.readline().strip() == ",".join(TAG_COLUMNS)
     back = csv_sink.read_csv(spark, path, TAG_SCHEMA).orderBy("rank").collect()
-    assert [r["rank"] for r in back] == [1, 2, 3, 4, 5]
-    assert [r["title"] for r in back] == ['comma, here', 'a "quoted" word', "two\nlines", None, None]
+    assert [r["rank"] for r in back] == [1, 2, 3, 4, 5, 6, 7]
+    assert [r["title"] for r in back] == ['comma, here', 'a "quoted" word', "two\nlines", None, None, " lead trail ", "   "]
     assert back[0]["ingested_at"].replace(tzinfo=dt.timezone.utc) == RUN
     assert back[0]["start_date"] == dt.date(2024, 1, 1)
 

@@ -69,12 +69,8 @@ def test_entities_decoded_before_tagging(spark):
     assert {k for k, _, _ in pairs(tags_of(spark, [rec]))} == {"machine learning"}
 
 
-def test_large_taxonomy_path_matches_inline_path(spark, monkeypatch):
-    from grantscope.operators import tagging
-
+def test_large_taxonomy(spark):
     recs = [record(abstractText="a stable diffusion model on hybrid cloud, Robert compiles laws", potentialImpact="slurm"),
             record(id="b", abstractText="machine", techAbstractText="", potentialImpact="learning")]
-    inline = pairs(tags_of(spark, recs))
-    monkeypatch.setattr(tagging, "MAX_INLINE_KEYWORDS", 3)
-    large = pairs(tags_of(spark, recs))
-    assert large == inline
+    absent = [("ML_AI", f"absent keyword {i}") for i in range(25_000)]
+    assert pairs(tags_of(spark, recs, TEST_TAXONOMY + absent)) == pairs(tags_of(spark, recs))
