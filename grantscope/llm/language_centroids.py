@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.hashing import chunks, mix
+from grantscope.llm.hashing import chunks
 from grantscope.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
-WIDTH = 2048
+WIDTH_BITS = 11
+WIDTH = 1 << WIDTH_BITS
 GRAM = 3
 CENTROIDS = 3
 TRAINING_ROWS = 6_000  # labelled texts that the centroids are fitted on
@@ -47,21 +48,10 @@ def gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     code = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
     owner = np.repeat(np.arange(texts), np.diff(offsets))
     use = (owner[: -GRAM + 1] == owner[GRAM - 1 :]) & (code != 0x202020)
-    place = _places()[code[use]]
+    place = (code[use] * np.uint32(2654435769) >> np.uint32(32 - WIDTH_BITS)).astype(np.int64)  # multiplicative hashing
     return np.bincount(owner[: -GRAM + 1][use] * WIDTH + place, minlength=texts * WIDTH).reshape(texts, WIDTH).astype(np.float32)
 
 
-_PLACES: list[np.ndarray] = []
-
-
-def _places() -> np.ndarray:
-    """The place of every possible n-gram, computed once a process."""
-    if not _PLACES:
-        codes = np.arange(1 << 24, dtype=np.uint32)
-        _PLACES.append(np.concatenate([(mix(part) % np.uint64(WIDTH)).astype(np.int16) for part in np.split(codes, 64)]))
-    return _PLACES[0]
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     weights: np.ndarray  # inverse document frequency of every place
