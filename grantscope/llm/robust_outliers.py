@@ -5,10 +5,12 @@ peers, the documents of the same language and source: a vector of transformed te
 statistics is compared with the minimum-covariance-determinant estimate of the group's
 centre and spread, and a document too far away by Mahalanobis distance is rejected.
 
-The estimate starts from medians and absolute deviations and is then refined by
-concentration steps: keep the ``CORE`` share of documents closest to the centre, take
-their mean and covariance, and measure again. Each step is two aggregations with partial
-sums, so a group of any size is spread over all tasks. Groups with fewer than
+The estimate is refined by concentration steps: keep the ``CORE`` share of documents
+closest to the centre, take their mean and covariance, and measure again. A core of half the
+group stays clean while fewer than half of its documents are bad. The steps start from the
+medians and from some documents of the group; after two steps the ``FINALISTS`` of least
+determinant go on until they settle, and the least determinant wins. Each step is two
+aggregations with partial sums, so a group of any size is spread over all tasks. Groups with fewer than
 ``min_group`` documents are too small for a covariance of their own and share that of all
 small groups of their language.
 
@@ -22,7 +24,7 @@ import math
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.tables import broadcast_if_small, stored
@@ -30,8 +32,10 @@ from grantscope.llm.text_statistics import text_statistics
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CORE = 0.75
-STEPS = 3
+CORE = 0.5
+STARTS = 6  # the medians and so many documents less one
+FINALISTS = 2
+SETTLED = 0.01  # a step that lowers the log determinant by no more is the last
 TAIL = 1e-6  # share of well-behaved documents that the cut-off would reject
 MIN_GROUP = 200
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -96,42 +100,71 @@ def _whiten(groups: DataFrame) -> DataFrame:
                 part = part - F.col(f"_l_{i}_{k}") * F.col(f"_w_{k}_{j}")
             groups = groups.withColumn(f"_w_{i}_{j}", part / F.col(f"_l_{i}_{i}"))
     keep = [c for c in groups.columns if not c.startswith(("_s_", "_l_"))]
-    return groups.select(*keep)
+    volume = sum((F.log(F.col(f"_l_{i}_{i}")) for i in range(size)), F.lit(0.0))
+    return groups.select(*keep, (2 * volume).alias("_log_det"))
 
 
-def _start(stats: DataFrame) -> DataFrame:
-    """Group centres at the medians, with spreads from the median absolute deviations."""
+def _starts(stats: DataFrame) -> DataFrame:
+    """Centres at the medians and at documents of each group, with spreads from the median absolute deviations."""
+    documents = [F.min_by(F.array(*AXES), F.xxhash64(F.lit(i), "doc_id", *AXES)) for i in range(STARTS - 1)]
     medians = stats.groupBy("_group").agg(
-        *[F.percentile_approx(a, 0.5, 1000).alias(f"_m_{i}") for i, a in enumerate(AXES)]
+        *[F.percentile_approx(a, 0.5, 1000).alias(f"_m_{i}") for i, a in enumerate(AXES)],
+        F.array(*documents).alias("_documents"),
     )
     medians = broadcast_if_small(stored(medians, "outlier-medians"))
+    centre = F.array(*[F.col(f"_m_{i}") for i in range(len(AXES))])
     deviations = stats.join(medians, "_group").groupBy("_group").agg(
-        *[F.first(f"_m_{i}").alias(f"_m_{i}") for i in range(len(AXES))],
+        F.first(F.concat(F.array(centre), "_documents")).alias("_centres"),
         *[
             F.percentile_approx(F.abs(F.col(a) - F.col(f"_m_{i}")), 0.5, 1000).alias(f"_d_{i}")
             for i, a in enumerate(AXES)
         ],
     )
-    for i, axis in enumerate(AXES):
-        spread = F.greatest(1.4826 * F.col(f"_d_{i}"), F.lit(FLOORS[axis]))
-        for j in range(i + 1):
-            deviations = deviations.withColumn(f"_w_{i}_{j}", 1 / spread if i == j else F.lit(0.0))
-    return deviations.drop(*[f"_d_{i}" for i in range(len(AXES))])
+    spreads = [F.greatest(1.4826 * F.col(f"_d_{i}"), F.lit(FLOORS[a])) for i, a in enumerate(AXES)]
+    return deviations.select("*", F.posexplode("_centres").alias("_start", "_centre")).select(
+        "_group",
+        "_start",
+        *[F.col("_centre")[i].alias(f"_m_{i}") for i in range(len(AXES))],
+        *[(1 / spreads[i] if i == j else F.lit(0.0)).alias(f"_w_{i}_{j}") for i in range(len(AXES)) for j in range(i + 1)],
+    )
 
 
 def _concentrate(stats: DataFrame, groups: DataFrame) -> DataFrame:
-    """One step: mean and covariance of the core of every group."""
+    """One step: mean and covariance of the core of every group, from each of its starts."""
+    groups = broadcast_if_small(groups)
     placed = stats.join(groups, "_group").withColumn("_d2", _distance())
-    limits = placed.groupBy("_group").agg(F.percentile_approx("_d2", CORE, 1000).alias("_limit"))
-    core = placed.join(broadcast_if_small(stored(limits, "outlier-limits")), "_group").where("_d2 <= _limit")
+    limits = placed.groupBy("_group", "_start").agg(F.percentile_approx("_d2", CORE, 1000).alias("_limit"))
+    limits = broadcast_if_small(stored(limits, "outlier-limits"))
+    core = placed.join(limits, ["_group", "_start"]).where("_d2 <= _limit")
     pairs = [(i, j) for j, i in combinations_with_replacement(range(len(AXES)), 2)]
-    moments = core.groupBy("_group").agg(
+    moments = core.groupBy("_group", "_start").agg(
         *[F.avg(a).alias(f"_m_{i}") for i, a in enumerate(AXES)],
         *[F.covar_pop(AXES[i], AXES[j]).alias(f"_s_{i}_{j}") for i, j in pairs],
     )
     for i, axis in enumerate(AXES):
         moments = moments.withColumn(f"_s_{i}_{i}", F.col(f"_s_{i}_{i}") + F.lit(FLOORS[axis] ** 2))
-    return _whiten(moments)
+    return stored(_whiten(moments), "outlier-step")
+
+
+def _least(groups: DataFrame, most: int) -> DataFrame:
+    """The ``most`` estimates of least determinant of every group."""
+    order = Window.partitionBy("_group").orderBy("_log_det", "_start")
+    return groups.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
+
+
+def _estimate(stats: DataFrame) -> DataFrame:
+    """Centre ``_m_i`` and inverse Cholesky factor ``_w_i_j`` of every group."""
+    groups = _concentrate(stats, _concentrate(stats, stored(_starts(stats), "outlier-starts")))
+    moving = stored(_least(groups, FINALISTS), "outlier-finalists")
+    settled = moving.limit(0)
+    while not moving.isEmpty():
+        # No step raises the determinant and the floors bound it from below, so this ends.
+        before = moving.select("_group", "_start", F.col("_log_det").alias("_before"))
+        after = _concentrate(stats, moving).join(before, ["_group", "_start"])
+        falls = F.col("_before") - F.col("_log_det") > SETTLED
+        settled = settled.unionByName(after.where(~falls).drop("_before"))
+        moving = stored(after.where(falls).drop("_before"), "outlier-moving")
+    return stored(_least(settled, 1).drop("_start", "_log_det"), "outlier-estimates")
 
 
 def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP, tail: float = TAIL) -> DataFrame:
@@ -148,9 +181,7 @@ def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP, tail: float = TAI
     stats = stats.join(broadcast_if_small(names), same, "left").drop("_lang", "_source")
 
     judged = stats.where("not base_failed")
-    groups = broadcast_if_small(stored(_start(judged), "outlier-start"))
-    for _ in range(STEPS):
-        groups = broadcast_if_small(stored(_concentrate(judged, groups), "outlier-step"))
+    groups = broadcast_if_small(_estimate(judged))
 
     placed = stats.join(groups, "_group", "left").withColumn("_d2", F.when(~F.col("base_failed"), _distance()))
     middle = placed.where("not base_failed").groupBy("_group").agg(F.percentile_approx("_d2", 0.5, 1000).alias("_mid"))

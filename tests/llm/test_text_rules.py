@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
-from corpus import SCHEMA, make_documents
+from corpus import SCHEMA, make_documents, sentence
 from pyspark.sql import functions as F
 
 from grantscope.llm.decontamination import drop_leaks, find_leaks
@@ -52,6 +53,20 @@ def test_quality_rules_reject_outliers(spark):
     assert sum(found[r[0]]["kept"] for r in usual if r[1].islower()) >= 0.98 * sum(r[1].islower() for r in usual)
 
 
+@pytest.mark.parametrize("bad", [130, 240])
+def test_quality_rules_reject_a_large_bad_share(spark, bad):
+    rng = random.Random(4)
+    good = [(i, sentence(rng, rng.randint(60, 160)), "en", "site0", 0, None) for i in range(300)]
+    # Made-up spam: every third word or so is followed by symbols.
+    spam = [
+        (1000 + i, " ".join(w + " $$" * (rng.random() < 0.3) for w in sentence(rng, rng.randint(60, 160)).split()), "en", "site0", 0, None)
+        for i in range(bad)
+    ]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(good + spam, SCHEMA)).collect()}
+    assert sum(kept[r[0]] for r in good) >= 0.98 * len(good)
+    assert sum(kept[r[0]] for r in spam) <= 0.02 * len(spam)
+
+
 def test_license_places(spark):
     rows = make_documents(10) + LICENSED
     found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
