@@ -7,7 +7,9 @@ falling priority. Sentences of the licence texts themselves follow as rules of t
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
 # label: (identifiers as words, names)
 LICENSES = {
@@ -81,28 +83,28 @@ LICENSES = {
     "cc-by-nc-nd": ("cc by nc nd [1234] [05]", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
 }
 
-# Sentences of licence texts: (label, keyword, pattern)
+# Sentences of licence texts: (label, pattern)
 SENTENCES = [
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd-3", "redistribution", "redistribution and use in source and binary forms .{0,1200}neither the name of"),
-    ("bsd-4", "redistribution", "redistribution and use in source and binary forms .{0,1200}all advertising materials mentioning features"),
-    ("bsd-2", "redistribution", "redistribution and use in source and binary forms"),
-    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("apache-2", "licen", "you may not use this file except in compliance with the license"),
-    ("gpl-2", "licen", "general public license as published by the free software foundation either version 2"),
-    ("gpl-3", "licen", "general public license as published by the free software foundation either version 3"),
-    ("lgpl-2", "licen", "lesser general public license as published by the free software foundation either version 2"),
-    ("lgpl-3", "licen", "lesser general public license as published by the free software foundation either version 3"),
-    ("agpl-3", "licen", "affero general public license as published by the free software foundation"),
-    ("mpl-2", "licen", "this source code form is subject to the terms of the mozilla public license"),
-    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain"),
-    ("public-domain", "domain", "waives? all copyright .{0,80}public domain"),
-    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
-    ("cc0", "waive", "to the extent possible under law .{0,120}waived all copyright"),
-    ("all-rights-reserved", "reserved", "all rights reserved"),
-    ("proprietary", "proprietary", "(?:confidential and proprietary|proprietary and confidential)"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3", "redistribution and use in source and binary forms .{0,1200}neither the name of"),
+    ("bsd-4", "redistribution and use in source and binary forms .{0,1200}all advertising materials mentioning features"),
+    ("bsd-2", "redistribution and use in source and binary forms"),
+    ("zlib", "the origin of this software must not be misrepresented"),
+    ("apache-2", "you may not use this file except in compliance with the license"),
+    ("gpl-2", "general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "general public license as published by the free software foundation either version 3"),
+    ("lgpl-2", "lesser general public license as published by the free software foundation either version 2"),
+    ("lgpl-3", "lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "affero general public license as published by the free software foundation"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("public-domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain"),
+    ("public-domain", "waives? all copyright .{0,80}public domain"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("cc0", "to the extent possible under law .{0,120}waived all copyright"),
+    ("all-rights-reserved", "all rights reserved"),
+    ("proprietary", "(?:confidential and proprietary|proprietary and confidential)"),
 ]
 
 # Phrases whose places are always counted and whose labels always stay.
@@ -113,26 +115,79 @@ BASE_PHRASES = {
 }
 
 
+TOKEN = re.compile(r"\(\?:|\[[^]]*\]|\{[^}]*\}|[^\\^$+*]")
+
+
+def needed_words(pattern: str) -> list[frozenset[str]]:
+    """Sets of strings, of each of which every match of ``pattern`` holds one.
+
+    A blank before a string says that a word begins there. Patterns consist of characters,
+    ``.``, ``[...]``, ``(?:...|...)``, ``?`` and ``{m,n}``.
+    """
+    tokens = TOKEN.findall(pattern)
+    if "".join(tokens) != pattern:
+        raise ValueError(f"unsupported pattern: {pattern}")
+    tokens.append(")")
+    at = 0
+
+    def branches(fresh: bool) -> tuple[list[list[frozenset[str]]], bool]:
+        """The sets of every alternative up to the closing bracket, and whether all end in a blank."""
+        nonlocal at
+        found, blank_ends = [], []
+        while True:
+            sets, run, blank = [], " " if fresh else "", fresh
+            while tokens[at] not in ("|", ")"):
+                token = tokens[at]
+                at += 1
+                inner, ends = branches(blank) if token == "(?:" else ([], token == " ")
+                optional = tokens[at] == "?" or tokens[at].startswith("{")
+                at += optional
+                if len(token) == 1 and token != "." and not optional:
+                    run, blank = run + token, ends
+                    continue
+                sets += [frozenset([word]) for word in re.findall(" ?[^ ]+", run)]
+                if inner and all(inner) and not optional:
+                    sets.append(frozenset().union(*[max(each, key=_strength) for each in inner]))
+                blank = ends and (blank or not optional)
+                run = " " if blank else ""
+            sets += [frozenset([word]) for word in re.findall(" ?[^ ]+", run)]
+            found.append(sets)
+            blank_ends.append(blank)
+            at += 1
+            if tokens[at - 1] == ")":
+                return found, all(blank_ends)
+
+    found, _ = branches(True)
+    if len(found) == 1:
+        return found[0]
+    return [frozenset().union(*[max(each, key=_strength) for each in found])] if all(found) else []
+
+
+def _strength(words: frozenset[str]) -> int:
+    return min(map(len, words))
+
+
 @dataclass(frozen=True)
 class Rule:
     label: str
     priority: int  # out of 100; a detection yields to one of higher priority around it
-    keyword: str  # a text without it cannot match
     pattern: str
 
+    @cached_property
+    def needs(self) -> list[frozenset[str]]:
+        """Sets of word beginnings; a text without any of one set cannot match."""
+        return needed_words(self.pattern)
+
 
 def signature_rules() -> list[Rule]:
     """All rules, the strongest first."""
     grant = "(?:licen[cs]ed|released|distributed|available|published|provided|made available) under (?:an? |the )?(?:terms of )?(?:an? |the )?"
     rules = []
     for label, (identifier, names) in LICENSES.items():
-        rules.append(Rule(label, 95, "spdx", f"spdx license identifier (?:{identifier})"))
-        rules.append(Rule(label, 80, "under", f"{grant}(?:{names})(?: licen[cs]e)?"))
+        rules.append(Rule(label, 95, f"spdx license identifier (?:{identifier})"))
+        rules.append(Rule(label, 80, f"{grant}(?:{names})(?: licen[cs]e)?"))
         own_word = any(word in names for word in ("license", "licence"))
         ending = "(?: licen[cs]e)?" if own_word or label.startswith("cc") else " licen[cs]e"
-        keyword = "cc" if label.startswith("cc-") else "cc0" if label == "cc0" else "licen"
-        if keyword == "cc":
-            rules.append(Rule(label, 60, "creative", f"(?:{names}){ending}"))
-        rules.append(Rule(label, 60, keyword, f"(?:{names}){ending}"))
-    rules += [Rule(label, 90, keyword, pattern) for label, keyword, pattern in SENTENCES]
+        rules.append(Rule(label, 60, f"(?:{names}){ending}"))
+    rules += [Rule(label, 90, pattern) for label, pattern in SENTENCES]
     return sorted(rules, key=lambda rule: -rule.priority)

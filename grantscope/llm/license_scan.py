@@ -1,7 +1,8 @@
 """Scan documents for licence statements with ordered signature rules.
 
-Each rule is a pattern over a text's words, behind a keyword: only texts that hold one of
-the keywords are rewritten to plain words, and only rules whose keyword is there are tried.
+Each rule is a pattern over a text's words. Words that every match must hold are read off the
+pattern: only texts with those of some rule are rewritten to plain words, and only rules whose
+words are there are tried.
 All matches are intervals of words. Where one lies inside another, the one of higher
 priority stays, then the longer one, then the first label. So a long grant for "CC BY-NC
 4.0" is not also reported as "CC BY".
@@ -13,6 +14,9 @@ null or empty text has no words, no labels and score 0. Equal rows get equal res
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +26,7 @@ from grantscope.llm.expressions import BREAK, LOWER, UPPER, count_words, let
 from grantscope.llm.license_rules import BASE_PHRASES, Rule, signature_rules
 
 MIXED_BREAK = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"  # the same separators before lower-casing
+SHARED = 10  # rules that make a needed word worth a look of its own
 PLACE = "struct<start:int,stop:int,label:string,priority:int>"
 
 
@@ -29,12 +34,41 @@ def _whole_words(pattern: str) -> str:
     return f"(?<= )(?:{pattern})(?= )"
 
 
+def _uses(rules: list[Rule]) -> Counter[frozenset[str]]:
+    """How many rules need each set of words."""
+    return Counter(words for rule in rules for words in set(rule.needs))
+
+
+def _holds(lower: Column, words: Iterable[str]) -> Column:
+    """Whether a lower-case text holds any of the needed words; those of one first letter are tried together."""
+    tails: dict[str, list[str]] = {}
+    for word in sorted(words):
+        if word[0] == " ":
+            tails.setdefault(re.escape(word[1]), []).append(re.escape(word[2:]))
+    begins = "|".join(f"{head}(?:{'|'.join(rest)})" for head, rest in tails.items())
+    inside = [re.escape(word) for word in sorted(words) if word[0] != " "]
+    return lower.rlike("|".join([f"(?<![a-z0-9])(?:{begins})"] * bool(begins) + inside))
+
+
 def _gate(text: Column, rules: list[Rule]) -> Column:
-    """Whether any rule can match. The common word "under" alone is no reason to look."""
-    keywords = {rule.keyword for rule in rules} - {"under", "cc", "cc0"} | {"licen"}
-    lower = F.lower(text)
-    plain = reduce(Column.__or__, [lower.contains(k) for k in sorted(keywords)])
-    return plain | lower.rlike(f"(?:^|{BREAK})(?:cc0?{BREAK}|gpl|lgpl|agpl|wtfpl)")
+    """Whether any rule can match, by its most shared and its rarest needed words."""
+    if not all(rule.needs for rule in rules):
+        return F.lit(True)
+    uses = _uses(rules)
+    rarest: dict[frozenset[str], set[str]] = {}
+    for rule in rules:
+        shared = max(rule.needs, key=lambda words: (uses[words], min(map(len, words)), sorted(words)))
+        rare = min(rule.needs, key=lambda words: (uses[words], -min(map(len, words)), sorted(words)))
+        rarest.setdefault(shared if uses[shared] >= SHARED else frozenset(), set()).update(rare)
+
+    def any_group(lower: Column) -> Column:
+        groups = []
+        for shared, rare in rarest.items():
+            near = [lower.contains(word.strip()) for word in sorted(shared)]  # much cheaper than a pattern
+            groups.append(reduce(Column.__or__, near) & _holds(lower, rare) if near else _holds(lower, rare))
+        return reduce(Column.__or__, groups, F.lit(False))
+
+    return let(F.lower(text), any_group)
 
 
 def _places(plain: Column, pattern: Column) -> Column:
@@ -51,12 +85,13 @@ def _places(plain: Column, pattern: Column) -> Column:
 
 
 def _detections(plain: Column, rules: list[Rule]) -> Column:
+    uses = _uses(rules)
     table = F.array(
         *[
             F.struct(
                 F.lit(r.label).alias("label"),
                 F.lit(r.priority).alias("priority"),
-                F.lit(r.keyword).alias("keyword"),
+                F.array(*[F.array(*map(F.lit, sorted(words))) for words in sorted(r.needs, key=uses.__getitem__)]).cast("array<array<string>>").alias("needs"),
                 F.lit(_whole_words(r.pattern)).alias("pattern"),
             )
             for r in rules
@@ -64,7 +99,10 @@ def _detections(plain: Column, rules: list[Rule]) -> Column:
     )
 
     def hits(text: Column) -> Column:
-        live = F.filter(table, lambda r: text.contains(r["keyword"]) & F.regexp_like(text, r["pattern"]))
+        def can_match(rule: Column) -> Column:
+            return F.forall(rule["needs"], lambda words: F.exists(words, lambda word: text.contains(word)))
+
+        live = F.filter(table, lambda r: can_match(r) & F.regexp_like(text, r["pattern"]))
         return F.flatten(
             F.transform(
                 live,
@@ -101,7 +139,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_join(F.split(F.translate(text, UPPER, LOWER), f"{BREAK}+"), " ")
     plain = F.concat(F.lit(" "), F.btrim(words), F.lit(" "))
-    base = [Rule(label, 100, phrase.split()[-1], phrase) for label, phrase in BASE_PHRASES.items()]
+    base = [Rule(label, 100, phrase) for label, phrase in BASE_PHRASES.items()]
     none = F.array().cast(f"array<{PLACE}>")
 
     def summary(base_found: Column, found: Column) -> Column:
@@ -127,7 +165,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
             ),
         )
 
-    result = F.when(_gate(text, rules), let(plain, scan)).otherwise(summary(none, none))
+    result = F.when(_gate(text, base + rules), let(plain, scan)).otherwise(summary(none, none))
     return docs.select("doc_id", count_words(text, MIXED_BREAK).alias("n_words"), result.alias("_r")).select(
         "doc_id", "n_words", "_r.*"
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from re import _constants as sre
+from re import _parser as sre_parser
 
 import pytest
 from corpus import SCHEMA, make_documents, sentence
 from pyspark.sql import functions as F
 
 from grantscope.llm.decontamination import drop_leaks, find_leaks
-from grantscope.llm.license_rules import BASE_PHRASES
+from grantscope.llm.license_rules import BASE_PHRASES, signature_rules
 from grantscope.llm.license_scan import scan_licenses
 from grantscope.llm.robust_outliers import judge_quality
 from grantscope.llm.source_mix import mix_sources, repeat_documents
@@ -83,6 +85,39 @@ def test_license_places(spark):
     assert labels == ["mit", "cc-by-nc", "apache-2", "gpl-3", ""]
 
 
+def examples(parsed) -> list[str]:
+    """Strings that take every alternative of a parsed pattern at least once."""
+    parts = []
+    for kind, value in parsed:
+        if kind is sre.LITERAL:
+            parts.append([chr(value)])
+        elif kind is sre.IN:
+            parts.append([chr(v) for _, v in value])
+        elif kind is sre.ANY:
+            parts.append(["x"])
+        elif kind is sre.SUBPATTERN:
+            parts.append(examples(value[-1]))
+        elif kind is sre.BRANCH:
+            parts.append([text for branch in value[1] for text in examples(branch)])
+        else:
+            low, high, inner = value
+            parts.append([" "] if high > 1 else ["", *examples(inner)])
+    first = [p[0] for p in parts]
+    return ["".join(first), *["".join([*first[:i], other, *first[i + 1 :]]) for i, p in enumerate(parts) for other in p[1:]]]
+
+
+def test_every_alternative_of_a_license_rule_is_found_alone(spark):
+    rules = signature_rules()
+    texts = sorted({text for rule in rules for text in examples(sre_parser.parse(rule.pattern))})
+    patterns = [(rule, re.compile(f"(?<= )(?:{rule.pattern})(?= )")) for rule in rules]
+    texts += ["this code is released under apache 2 0", "this file is gplv3 or later", "creative commons zero"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    labels = {r["doc_id"]: r["labels"].split(",") for r in scan_licenses(rows).collect()}
+    for i, text in enumerate(texts):
+        found = [(-r.priority, -len(m[0].split()), r.label) for r, p in patterns for m in p.finditer(f" {text} ")]
+        assert min(found)[2] in labels[i], text
+
+
 def test_leaks(spark):
     docs = make_documents(30)
     passage = docs[4][1].split()[:18]
