@@ -2,7 +2,7 @@
 
 A text becomes a vector of TF-IDF weights of its three-byte n-grams, hashed into ``WIDTH``
 places and scaled to length 1. Each language has several centroids, found by spherical
-k-means over its labelled texts, and a text takes the language of the most similar centroid
+k-means over a sample of its labelled texts (all, if it has few), and a text takes the language of the most similar centroid
 by cosine. A text that is far from every centroid, compared with labelled texts of about its
 length, is rejected: it may be in no language that was learned.
 
@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.hashing import chunks
-from grantscope.llm.sampling import bounded_sample
+from grantscope.llm.sampling import sample_of_each
 
 UNKNOWN = "und"
 WIDTH_BITS = 11
 WIDTH = 1 << WIDTH_BITS
 GRAM = 3
 CENTROIDS = 3
-TRAINING_ROWS = 6_000  # labelled texts that the centroids are fitted on
+TRAINING_ROWS = 6_000  # labelled texts that the centroids are fitted on, shared evenly among the languages
+LEAST_ROWS = 100  # of each language, however many there are
 SLACK = 0.6  # share of the usual least similarity below which a text is rejected
 
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -86,7 +87,7 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int = 1) -> LanguageModel:
-    """Fit on about ``rows`` of the labelled texts (``doc_id, text, lang``)."""
+    """Fit on about ``rows`` labelled texts (``doc_id, text, lang``), some of every language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +96,7 @@ def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int = 1)
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(first, end - first), pa.array(packed)], names=["lang", "counts"])
 
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    found = bounded_sample(labelled, rows, seed).mapInArrow(count, "lang string, counts binary").toArrow()
+    found = sample_of_each(labelled, "lang", rows, LEAST_ROWS, seed).mapInArrow(count, "lang string, counts binary").toArrow()
     if not found.num_rows:
         return LanguageModel(np.zeros(WIDTH, np.float32), np.zeros((1, WIDTH), np.float32), [UNKNOWN], np.full(32, np.inf))
     counts = np.stack([np.frombuffer(x.as_py(), np.float16) for x in found.column("counts")]).astype(np.float32)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.llm.tables import broadcast_if_small, stored
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the id's digits modulo ``folds``; 0 for a null id."""
@@ -17,3 +19,14 @@ def bounded_sample(rows: DataFrame, most: int, seed: int = 1) -> DataFrame:
     if share >= 1:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def sample_of_each(rows: DataFrame, column: str, most: int, least: int, seed: int = 1) -> DataFrame:
+    """About equally many rows for each value of ``column``, or all that a value has.
+
+    ``most`` rows are shared among the values, but each gets ``least``. Needs ``doc_id`` and ``text``.
+    """
+    sizes = stored(rows.groupBy(column).agg(F.count(F.lit(1)).alias("_n")), "sample-sizes")
+    each = max(most // max(1, sizes.count()), least)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
+    return rows.join(broadcast_if_small(sizes), column).where(place * F.col("_n") < each).select(*rows.columns)

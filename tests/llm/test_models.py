@@ -29,6 +29,15 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {UNKNOWN}
 
 
+def test_rare_language_is_learned_among_many_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, 30, "de" if i % 500 == 7 else "en"), "de" if i % 500 == 7 else "en") for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, rows=60)
+    found = identify_languages(docs.where("lang = 'de'"), model).collect()
+    assert len(found) == 6 and all(r["lang_pred"] == "de" and not r["rejected"] for r in found)
+
+
 def test_quality_learned_from_good_texts_alone(spark):
     rng = random.Random(3)
     good = [(i, sentence(rng, 80)) for i in range(300)]
