@@ -42,6 +42,16 @@ def _byte_values() -> np.ndarray:
 _BYTE = _byte_values()
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return data + np.uint8(32) * ((data >= 65) & (data <= 90))
+
+
 @dataclass(frozen=True)
 class Words:
     """Words of consecutive texts: text ``i`` owns ``hashes[starts[i]:starts[i + 1]]``."""
@@ -53,6 +63,14 @@ class Words:
         return len(self.starts) - 1
 
 
+def roll(sums: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Hashes of runs that go on by one word each; the last runs, without one, go on by zero."""
+    with np.errstate(over="ignore"):
+        longer = sums * _STEP
+        longer[: len(following)] += following
+        return longer
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of ``texts`` and where each text starts; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):

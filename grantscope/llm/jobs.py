@@ -12,13 +12,17 @@ from grantscope.llm import (
     decontamination,
     language_centroids,
     license_scan,
+    merkle_manifest,
     parity_join,
+    phrase_mining,
     pu_quality,
     robust_outliers,
+    simhash_search,
     source_mix,
     text_likelihood,
     token_rollup,
 )
+from grantscope.llm.expressions import LOWER, UPPER
 from grantscope.llm.sampling import fold
 from grantscope.llm.tables import read_table
 from grantscope.session import run_dir
@@ -26,6 +30,7 @@ from grantscope.session import run_dir
 HELD_OUT_FOLDS = 5
 GOOD_SCORE = 0.3
 LIKELIHOOD_FOLDS, LIKELIHOOD_HELD_OUT = 7, 2
+TAMPERED = 3
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +113,35 @@ def token_counts(
     folder = run_dir(spark, "token-rollup")
     token_rollup.commit_batch(token_rollup.inserts(counts), folder, "documents")
     return token_rollup.token_totals(spark, folder)
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, and whether a copy with changed texts still passes.
+
+    The copy writes A-Z in lower case in the third of the documents whose id's CRC-32 is divisible by 3.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.translate("text", UPPER, LOWER)
+    docs = read_table(spark, root, "documents").select(*fields)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % TAMPERED == 0, changed).otherwise(F.col("text"))
+    docs = docs.withColumn("copied", merkle_manifest.row_digest(*[F.col(f) for f in fields[:-1]], changed))
+    proofs = merkle_manifest.dataset_manifest(docs, "doc_id", "lang", fields, ["copied"])
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle_manifest.folded(F.col("copied"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fingerprint_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of documents with close SimHash fingerprints that every document is in."""
+    found = simhash_search.fingerprint_classes(read_table(spark, root, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that belong together most."""
+    return phrase_mining.collocations(read_table(spark, root, "documents"))
