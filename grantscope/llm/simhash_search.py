@@ -12,8 +12,9 @@ they seldom tell fingerprints apart, and spread over all parts they would weaken
 number of parts and the ``t_i`` are those of least expected work, found by dynamic programming
 over candidate counts that are estimated from a sample. The choice changes the work, not the links.
 
-Equal fingerprints count as one. Where more than ``CROWD`` fingerprints agree in a part, they
-are not compared with each other. Instead each names all fingerprints within half the distance,
+Equal fingerprints count as one. Those that meet in a part are compared with each other, and
+each is linked at most once, so large groups never expand into all pairs. Where more than
+``CROWD`` meet, they are not compared. Instead each names all fingerprints within half the distance,
 and those that name the same one are linked to the smallest of them. Fingerprints at most
 ``DISTANCE`` apart always share such a midpoint, so no link between classes is lost, and the
 work grows with the number of fingerprints, not of pairs.
@@ -166,31 +167,54 @@ def _midpoint_links(nodes: DataFrame) -> DataFrame:
     return named.join(first, "middle").where("a <> fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
+def _forest(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between close ``members`` that connect all that are connected, at most one for each."""
+    none = np.zeros(0, members.dtype)
+    if np.count_nonzero(np.bitwise_count(members[:, None] ^ members[None, :]) <= DISTANCE) == len(members):
+        return none, none
+    left, ends = members, ([none], [none])
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached:
+            node = reached.pop()
+            close = np.bitwise_count(left ^ node) <= DISTANCE
+            ends[0].append(np.full(np.count_nonzero(close), node))
+            ends[1].append(left[close])
+            reached += list(left[close])
+            left = left[~close]
+    return np.concatenate(ends[0]), np.concatenate(ends[1])
+
+
+def _link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("members")
+        values, cuts = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        links = [_forest(values[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        a, b = (np.concatenate([link[k] for link in links]) if links else values[:0] for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def close_links(nodes: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pairs ``a, b`` of close fingerprints that connect all that are connected, from distinct ``fingerprint`` rows."""
     total = nodes.count()
     picked = nodes.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
     plan = allot_thresholds(picked.to_numpy(np.int64).view(np.uint64), total)
-
-    def keys(flips: list[list[int]]) -> DataFrame:
-        probes = [
-            F.struct(F.lit(i).cast("byte").alias("part"), F.lit(int(_mask(part).astype(np.int64))).alias("mask"), F.lit(f).alias("flip"))
-            for i, ((part, _), masks) in enumerate(zip(plan, flips, strict=True))
-            for f in masks
-        ]
-        rows = nodes.select("fingerprint", F.explode(F.array(*probes)).alias("p"))
-        return rows.select("fingerprint", "p.part", F.col("fingerprint").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flip")).alias("value"))
-
-    places, probes = keys([[0]] * len(plan)), keys([_flips(part, most) for part, most in plan])
-    crowds = stored(places.groupBy("part", "value").count().where(F.col("count") > crowd).select("part", "value"), "simhash-crowds")
+    probes = [
+        F.struct(F.lit(i).cast("byte").alias("part"), F.lit(int(_mask(part).astype(np.int64))).alias("mask"), F.lit(flip).alias("flip"))
+        for i, (part, most) in enumerate(plan)
+        for flip in _flips(part, most)
+    ]
+    probes = nodes.select("fingerprint", F.explode(F.array(*probes)).alias("p")).select(
+        "fingerprint", "p.part", F.col("fingerprint").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flip")).alias("value")
+    )
+    crowds = stored(probes.groupBy("part", "value").count().where(F.col("count") > crowd).select("part", "value"), "simhash-crowds")
     crowded = not crowds.isEmpty()
     if crowded:
         crowds = broadcast_if_small(crowds)
         inside = probes.join(crowds, ["part", "value"], "left_semi").select("fingerprint").distinct()
         probes = probes.join(crowds, ["part", "value"], "left_anti")
-    a, b = probes.withColumnRenamed("fingerprint", "a"), places.withColumnRenamed("fingerprint", "b")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE
-    links = a.join(b, ["part", "value"]).where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    groups = probes.groupBy("part", "value").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    links = groups.select("members").mapInArrow(_link_members, "a long, b long").distinct()
     return links.union(_midpoint_links(stored(inside, "simhash-crowded"))) if crowded else links
 
 
