@@ -19,6 +19,7 @@ count each time. Columns other than ``doc_id``, ``text`` and ``lang`` are ignore
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.hashing import chunks, hash_words, lower_bytes, mix, roll, word_starts
@@ -98,7 +99,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Text, list[str]
             yield text, names[first:end], np.diff(text.words.starts)
 
 
-def _count(stamps: Broadcast, step: int, shards: int, longest: int):
+def _send(spark: SparkSession, stamps: np.ndarray) -> Broadcast:
+    """The table for all tasks, packed: most of it is zeros."""
+    return spark.sparkContext.broadcast(zlib.compress(stamps.tobytes(), 1))
+
+
+def _received(table: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table.value), np.uint8)
+
+
+def _count(table: Broadcast, step: int, shards: int, longest: int):
     """Counts of all phrases that are due in scan number ``step``."""
 
     def added(held: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +118,9 @@ def _count(stamps: Broadcast, step: int, shards: int, longest: int):
             yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(sizes), pa.array(n)], names=["phrase", "size", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = {}, 0
+        stamps, held, total = _received(table), {}, 0
         for text, _, _ in _texts(batches):
-            for size, _, keys, newest in text.phrases(stamps.value, longest):
+            for size, _, keys, newest in text.phrases(stamps, longest):
                 due = keys[newest > step - shards] if size > 1 else keys[: len(keys) if step < shards else 0]
                 held.setdefault(size, []).append(due)
                 total += len(due)
@@ -122,16 +132,16 @@ def _count(stamps: Broadcast, step: int, shards: int, longest: int):
     return count
 
 
-def _spell(stamps: Broadcast, longest: int):
-    """The words and language of every phrase in ``stamps``, once a task, and the words of each language."""
+def _spell(table: Broadcast, longest: int):
+    """The words and language of every phrase in ``table``, once a task, and the words of each language."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set()
+        stamps, known = _received(table), set()
         for text, names, n_words in _texts(batches):
             owner = np.repeat(np.arange(len(names)), n_words)
             phrases, langs, words = [], [], []
-            for size, places, keys, _ in text.phrases(stamps.value, longest):
-                found = stamps.value[keys >> np.uint64(64 - SLOT_BITS)] > 0
+            for size, places, keys, _ in text.phrases(stamps, longest):
+                found = stamps[keys >> np.uint64(64 - SLOT_BITS)] > 0
                 keys, first = np.unique(keys[found], return_index=True)
                 new = np.array([k not in known for k in keys.tolist()], bool)
                 known.update(keys[new].tolist())
@@ -170,28 +180,28 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     corpus = spark.read.schema("text string, lang string, shard int").parquet(path)
 
     stamps = np.zeros(1 << SLOT_BITS, np.uint8)
-    counted, reached, quiet, step = [], spark.createDataFrame([], "phrase long"), 0, 0
+    counted, reached, quiet, step = [], [], 0, 0
     while step < shards or quiet < shards:
-        table = spark.sparkContext.broadcast(stamps)
+        table = _send(spark, stamps)
         rows = corpus.where(F.col("shard") == step % shards).select("text", "lang").mapInArrow(_count(table, step, shards, longest), COUNTS)
         rows = stored(rows.groupBy("phrase", "size").agg(F.sum("n").alias("n")), "phrase-counts")
         counted.append(rows.select("phrase", "n", F.lit(step % shards).alias("shard")))
         fresh = rows.where((F.col("size") < longest) & (F.col("n") * shards >= least)).select("phrase")
-        fresh = stored(fresh.join(reached, "phrase", "left_anti"), "phrase-reached")
-        reached = reached.union(fresh)
+        if reached:
+            fresh = fresh.join(reduce(DataFrame.union, reached), "phrase", "left_anti")
+        reached.append(stored(fresh, "phrase-reached"))
         step += 1
-        quiet = 0 if _stamp(stamps, fresh, step) else quiet + 1
-        table.unpersist()
+        quiet = 0 if _stamp(stamps, reached[-1], step) else quiet + 1
+        table.destroy()
 
     once = [F.coalesce(F.max(F.when(F.col("shard") == s, F.col("n"))), F.lit(0)) for s in range(shards)]
     total = reduce(DataFrame.union, counted).groupBy("phrase").agg(reduce(Column.__add__, once).alias("f"))
     frequent = stored(total.where(F.col("f") >= least), "phrase-totals")
     stamps[:] = 0
     _stamp(stamps, frequent, 1)
-    table = spark.sparkContext.broadcast(stamps)
+    table = _send(spark, stamps)
     spelled = corpus.select("text", "lang").mapInArrow(_spell(table, longest), SPELLED)
-    spelled = spelled.groupBy("phrase", F.when(F.col("words").isNull(), F.col("lang")).alias("total_of"))
-    spelled = stored(spelled.agg(F.first("lang").alias("lang"), F.first("words").alias("words"), F.sum("n").alias("n")), "phrase-words")
+    spelled = stored(spelled.groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n")), "phrase-words")
     phrases = spelled.where("words is not null").join(frequent, "phrase").select("lang", "words", "f")
     return stored(phrases, "phrase-frequent"), spelled.where("words is null and n > 0").select("lang", "n")
 
