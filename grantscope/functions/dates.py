@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -59,3 +59,9 @@ def month_boundaries(start: Column, end: Column) -> Column:
     return (
         (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
     ).cast("long")
+
+
+def newest_instant(rows: DataFrame, column: str) -> dt.datetime | None:
+    """The greatest timestamp of ``column``, in UTC whatever the time zone of this process."""
+    micros = rows.agg(F.max(F.unix_micros(column))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)

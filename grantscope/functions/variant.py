@@ -32,7 +32,7 @@ def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
 
 def _is_alone(pair: Column) -> Column:
     """Whether exactly one value stands before the end mark."""
-    return F.try_variant_get(pair, "$[1]", "string") == _END
+    return (F.try_variant_get(pair, "$[1]", "string") == _END) & F.variant_get(pair, "$[2]", "variant").isNull()
 
 
 def field(value: Column, name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.config import DEFAULT_FUNDER, DEFAULT_RECENT_SINCE, DEFAULT_URL_PREFIX
-from grantscope.functions.dates import timestamp_lit
+from grantscope.functions.dates import newest_instant, timestamp_lit
 from grantscope.operators import records as R
 from grantscope.operators.tagging import keyword_array, tag_records
 from grantscope.session import run_dir
@@ -40,8 +40,7 @@ def run_timestamp(pages: DataFrame) -> dt.datetime:
     Re-running an unchanged landing zone then reproduces its rows exactly; pass an
     explicit ``ingested_at`` to stamp a run with the clock instead.
     """
-    newest = pages.agg(F.max("landed_at")).first()[0]
-    return newest or dt.datetime.now(dt.timezone.utc)
+    return newest_instant(pages, "landed_at") or dt.datetime.now(dt.timezone.utc)
 
 
 def checked_elements(pages: DataFrame) -> DataFrame:

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope import config as C
-from grantscope.functions.dates import timestamp_lit
+from grantscope.functions.dates import newest_instant
 from grantscope.operators import marts as M
 from grantscope.operators import staging as S
 from grantscope.plans import checks, ingest
-from grantscope.plans.streams import run_tag_stream, TAG_SCHEMA
-from grantscope.session import hadoop_fs, path_exists, run_dir
-from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, load_rows, read_stored, replace_mart
+from grantscope.plans.streams import TAG_SCHEMA, stream_tag_events
+from grantscope.session import hadoop_fs, run_dir
+from grantscope.sinks import manifest
+from grantscope.sinks.tables import TAG_COLUMNS, continue_table, read_stored, replace_mart
 from grantscope.sources import api
 from grantscope.sources.tables import (
     ALL_TAG_LOADS, FUNDER_TAG_LOADS, GRANT_PAGES, PROJECT_LOADS, read_table,
 )
-from grantscope.streaming.jobs import read_batches
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,27 @@ def resume_missing_pages(spark: SparkSession, root: str, max_pages: int | None =
     return api.missing_pages(landed, max_pages)
 
 
+def full_crawl(spark: SparkSession, root: str, max_pages: int | None = None, landing: str | None = None, wave: int = api.WAVE_PAGES) -> DataFrame:
+    """Crawl the archived answers of the full listing into ``landing``, by default a new landing table."""
+    archive = read_table(spark, root, GRANT_PAGES).where(F.col("cache") == "full")
+    landed = api.crawl(spark, api.archived_pages(archive), landing or f"{run_dir(spark, 'full_crawl')}/grant_pages", "full", max_pages, wave=wave)
+    return landed.select("file_path", "page_num", "body")
+
+
+def recent_crawl(
+    spark: SparkSession, root: str, since=C.DEFAULT_RECENT_SINCE, max_pages: int | None = None, landing: str | None = None,
+    wave: int = 10,
+) -> DataFrame:
+    """Crawl the archived answers of the newest-first listing, up to the first page that reaches back before ``since``.
+
+    Waves are small, since what is fetched after that page is thrown away.
+    """
+    archive = read_table(spark, root, GRANT_PAGES).where(F.col("cache") == "recent")
+    landing = landing or f"{run_dir(spark, 'recent_crawl')}/grant_pages"
+    landed = api.crawl(spark, api.archived_pages(archive), landing, "recent", max_pages, since, wave)
+    return landed.select("file_path", "page_num", "body")
+
+
 def _finished(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write completed, in name order."""
     fs, jpattern = hadoop_fs(spark, f"{pattern}/_SUCCESS")
@@ -140,17 +161,10 @@ def accumulate_ingestions(
     recent_at = recent_ingested_at or (full_at + dt.timedelta(seconds=1))
     full = ingest.funder_tag_rows(spark, root, pages=full_pages, funder=funder, ingested_at=full_at, url_prefix=url_prefix)
     recent = ingest.recent_ingest(spark, root, funder=funder, ingested_at=recent_at, url_prefix=url_prefix)
-    stream_folder = run_tag_stream(spark, root, url_prefix)
-    streamed = read_batches(spark, f"{stream_folder}/tags", TAG_SCHEMA, TAG_COLUMNS)
+    streamed = stream_tag_events(spark, root, url_prefix)
     return S.accumulate({"history": history, "full": full, "recent": recent, "stream": streamed})
 
 
-def _copy_table(spark: SparkSession, root: str, name: str, folder: str) -> str:
-    target = f"{folder}/{name}"
-    read_table(spark, root, name).write.parquet(target)
-    return target
-
-
 def refresh_all(
     spark: SparkSession, root: str, funder: str = C.DEFAULT_FUNDER, ingested_at=None, as_of=None,
     url_prefix: str = C.DEFAULT_URL_PREFIX, warehouse: str | None = None,
@@ -158,27 +172,25 @@ def refresh_all(
     """The weekly run: ingest both branches, rebuild staging and the five marts, check.
 
     Raw tables are appended in ``warehouse`` (by default a fresh run folder), where a
-    missing one starts as a copy of the stored table. Marts are published only after both ingests
+    missing one goes on from the stored table. Marts are published only after both ingests
     succeeded; the check results are written beside them. ``ingested_at`` defaults to
     a time after every stored load. Returns the rebuilt signal mart.
     """
     folder = warehouse or run_dir(spark, "refresh_all")
     for name in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS):
-        if not path_exists(spark, f"{folder}/{name}"):
-            _copy_table(spark, root, name, folder)
+        if not manifest.has_rows(spark, f"{folder}/{name}"):
+            continue_table(spark, root, name, f"{folder}/{name}")
     tables = {n: f"{folder}/{n}" for n in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS)}
     pages = ingest.landed_pages(spark, root)
     if ingested_at is None:
-        stored = max(spark.read.parquet(t).agg(F.max("ingested_at")).first()[0] or dt.datetime.min.replace(tzinfo=dt.timezone.utc)
-                     for t in tables.values())
-        newest = ingest.run_timestamp(pages)
-        ingested_at = max(newest, stored + dt.timedelta(seconds=1))
+        stored = [newest_instant(manifest.read_loads(spark, t), "ingested_at") for t in tables.values()]
+        ingested_at = max([ingest.run_timestamp(pages), *(t + dt.timedelta(seconds=1) for t in stored if t)])
     ingest.ingest_funder_tags(spark, root, funder, ingested_at, url_prefix, target=tables[FUNDER_TAG_LOADS],
                               export_dir=f"{folder}/exports", rejects_dir=f"{folder}/rejected_pages", pages=pages)
     ingest.ingest_all_projects(spark, root, ingested_at, url_prefix, project_target=tables[PROJECT_LOADS],
                                tag_target=tables[ALL_TAG_LOADS], export_dir=f"{folder}/exports",
                                pages=pages, keep_rejects=False)
-    raw = {n: spark.read.parquet(p) for n, p in tables.items()}
+    raw = {n: manifest.read_loads(spark, p) for n, p in tables.items()}
     marts_dir = f"{folder}/marts"
     latest_funder = S.latest_funder_tags(raw[FUNDER_TAG_LOADS], funder)
     latest_all = S.latest_all_tags(raw[ALL_TAG_LOADS])

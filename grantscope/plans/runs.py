@@ -1,8 +1,8 @@
 """Run-level jobs: summaries and counters of one ingest run, sinks and exports.
 
-Summaries are computed from the run's rows without loading them; the sink jobs load
-a run into a copy of the stored raw table in a fresh run folder and return the table
-as it reads back.
+Summaries are computed from the run's rows without loading them; the sink jobs add a run
+to the stored raw table, in a table of their own that begins with its files, and return the
+whole as it reads back.
 """
 
 from __future__ import annotations
@@ -15,19 +15,14 @@ from grantscope.operators import records as R
 from grantscope.operators.marts import sorted_tag_order
 from grantscope.operators.ranking import top_k, with_running_totals
 from grantscope.plans import ingest
+from grantscope.plans.streams import TAG_SCHEMA
 from grantscope.session import run_dir
 from grantscope.sinks import csv as csv_sink
-from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, load_rows, read_stored
+from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, continue_table, load_rows, read_stored
 from grantscope.sources import pages as P
 from grantscope.operators.tagging import keyword_array, with_search_text
 from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS, read_table, spread
 
-TAG_SCHEMA = (
-    "project_id string, title string, status string, lead_funder string, grant_category string, "
-    "start_date date, end_date date, category string, keyword string, found_in string, "
-    "project_url string, ingested_at timestamp"
-)
-
 
 def _run_projects(spark, root, ingested_at=None, url_prefix=DEFAULT_URL_PREFIX):
     pages = ingest.landed_pages(spark, root)
@@ -98,10 +93,10 @@ def csv_export(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER, exp
     return csv_sink.read_csv(spark, path, TAG_SCHEMA)
 
 
-def _seeded_table(spark: SparkSession, root: str, name: str, job: str) -> str:
-    """A copy of the stored raw table in a fresh run folder, to load into."""
+def _continued_table(spark: SparkSession, root: str, name: str, job: str) -> str:
+    """A new table in a fresh run folder that goes on from the stored raw table, which stays as it is."""
     target = f"{run_dir(spark, job)}/{name}"
-    read_table(spark, root, name).write.parquet(target)
+    continue_table(spark, root, name, target)
     return target
 
 
@@ -109,7 +104,7 @@ def tag_table_sink(
     spark: SparkSession, root: str, overwrite: bool = False, allow_empty: bool = False, target: str | None = None, **params
 ) -> DataFrame:
     """Load a run's one-funder tag rows into the raw tag table; returns the table."""
-    table = target or _seeded_table(spark, root, FUNDER_TAG_LOADS, "tag_table_sink")
+    table = target or _continued_table(spark, root, FUNDER_TAG_LOADS, "tag_table_sink")
     rows = ingest.funder_tag_rows(spark, root, **params).checkpoint()
     load_rows(rows, table, TAG_COLUMNS, ingest.SOURCE_ORDER + ["keyword"], overwrite, allow_empty)
     return read_stored(spark, table, TAG_COLUMNS)
@@ -119,7 +114,7 @@ def project_table_sink(
     spark: SparkSession, root: str, overwrite: bool = False, allow_empty: bool = False, target: str | None = None, **params
 ) -> DataFrame:
     """Load a run's wide project rows into the raw project table; returns the table."""
-    table = target or _seeded_table(spark, root, PROJECT_LOADS, "project_table_sink")
+    table = target or _continued_table(spark, root, PROJECT_LOADS, "project_table_sink")
     rows = _run_projects(spark, root, **params).checkpoint()
     load_rows(rows, table, PROJECT_COLUMNS, ingest.SOURCE_ORDER, overwrite, allow_empty)
     return read_stored(spark, table, PROJECT_COLUMNS)

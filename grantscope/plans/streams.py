@@ -15,9 +15,9 @@ from grantscope.operators.marts import SIGNAL_COLUMNS
 from grantscope.operators.tagging import keyword_array
 from grantscope.plans.ingest import taxonomy
 from grantscope.session import run_dir
-from grantscope.sinks.tables import TAG_COLUMNS
+from grantscope.sinks.tables import TAG_COLUMNS, read_stored
 from grantscope.streaming import jobs as J
-from grantscope.streaming.decode import DECODED_COLUMNS
+from grantscope.streaming.decode import DECODED_COLUMNS, read_letters
 from grantscope.streaming.source import warehouse_stream
 
 TAG_SCHEMA = (
@@ -25,7 +25,7 @@ TAG_SCHEMA = (
     "start_date date, end_date date, category string, keyword string, found_in string, "
     "project_url string, ingested_at timestamp"
 )
-DEAD_LETTER_SCHEMA = "event_partition int, event_offset long, dl_key string, original string, error_type string, error string"
+LETTER_SCHEMA = "event_partition int, event_offset long, key string, value string"
 STATE_SCHEMA = (
     "event_key string, project_id string, title string, status string, lead_funder string, grant_category string, "
     "start_date date, end_date date, last_offset long"
@@ -41,23 +41,23 @@ def _folder(spark, name, out):
     return out or run_dir(spark, name)
 
 
-def run_tag_stream(spark: SparkSession, root: str, url_prefix: str = DEFAULT_URL_PREFIX, out: str | None = None,
-                   max_files_per_trigger: int | None = None) -> str:
+def stream_tag_events(spark: SparkSession, root: str, url_prefix: str = DEFAULT_URL_PREFIX, out: str | None = None,
+                      tag_table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tag the streamed projects into the raw tag table ``tag_table``, by default a new one; returns that table."""
     folder = _folder(spark, "stream_tags", out)
+    table = tag_table or f"{folder}/funder_tag_loads"
     events = warehouse_stream(spark, root, max_files_per_trigger)
-    J.start_tag_stream(events, keyword_array(taxonomy(spark, root)), folder, f"{folder}/_checkpoint", url_prefix).awaitTermination()
-    return folder
-
-
-def stream_tag_events(spark: SparkSession, root: str, url_prefix: str = DEFAULT_URL_PREFIX, out: str | None = None) -> DataFrame:
-    folder = run_tag_stream(spark, root, url_prefix, out)
-    return J.read_batches(spark, f"{folder}/tags", TAG_SCHEMA, TAG_COLUMNS)
+    J.start_tag_stream(
+        events, keyword_array(taxonomy(spark, root)), table, f"{folder}/dead_letters", f"{folder}/_checkpoint", url_prefix
+    ).awaitTermination()
+    return read_stored(spark, table, TAG_COLUMNS)
 
 
 def stream_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    folder = run_tag_stream(spark, root, out=out)
-    cols = ["event_partition", "event_offset", "dl_key", "original", "error_type", "error"]
-    return J.read_batches(spark, f"{folder}/dead_letters", DEAD_LETTER_SCHEMA, cols)
+    """The streamed messages that can't be read as projects, from the JSON messages written for them."""
+    folder = _folder(spark, "stream_dead_letters", out)
+    J.start_dead_letter_stream(warehouse_stream(spark, root), f"{folder}/dead_letters", f"{folder}/_checkpoint").awaitTermination()
+    return read_letters(J.read_batches(spark, f"{folder}/dead_letters", LETTER_SCHEMA, ["event_partition", "event_offset", "key", "value"]))
 
 
 def stream_decode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

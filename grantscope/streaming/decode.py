@@ -54,7 +54,9 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     kind = V.kind(member)
     text = F.try_variant_get(member, "$", "string")
     numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    dl_key = F.when((kind == "STRING") & (text != ""), text).when(numeric, text).otherwise(F.lit("unknown"))
+    whole = F.try_variant_get(member, "$", "decimal(38,0)")  # a double such as 1e20 written out
+    digits = F.when(kind.isin("DOUBLE", "FLOAT") & (whole.cast("double") == F.try_variant_get(member, "$", "double")), whole.cast("string"))
+    dl_key = F.when((kind == "STRING") & (text != ""), text).when(numeric, F.coalesce(digits, text)).otherwise(F.lit("unknown"))
     return decoded.where(~F.col("is_valid")).select(
         "event_partition", "event_offset", F.coalesce(dl_key, F.lit("unknown")).alias("dl_key"),
         F.col("event_value").alias("original"), "error_type", "error",
@@ -62,9 +64,16 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def dead_letter_messages(letters: DataFrame) -> DataFrame:
-    """Dead letters as keyed JSON messages ``{original, error, error_type}``."""
+    """Dead letters as JSON messages ``{original, error, error_type}`` keyed by ``dl_key``."""
     value = F.to_json(F.struct("original", "error", "error_type"), {"ignoreNullFields": "false"})
-    return letters.select(F.col("dl_key").alias("key"), value.alias("value"))
+    return letters.select("event_partition", "event_offset", F.col("dl_key").alias("key"), value.alias("value"))
+
+
+def read_letters(messages: DataFrame) -> DataFrame:
+    """The dead letters that :func:`dead_letter_messages` wrote."""
+    letter = F.from_json("value", "original string, error_type string, error string").alias("letter")
+    rows = messages.select("event_partition", "event_offset", F.col("key").alias("dl_key"), letter)
+    return rows.select("event_partition", "event_offset", "dl_key", "letter.*")
 
 
 def message_tag_rows(decoded: DataFrame, keywords, url_prefix: str = DEFAULT_URL_PREFIX, ingested_at=None) -> DataFrame:

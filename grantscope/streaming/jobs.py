@@ -1,9 +1,9 @@
 """Streaming jobs: tag rows with dead letters, project state, category counts, signal.
 
 Every job checkpoints its offsets (and state) under ``checkpoint`` and commits a
-micro-batch only after its writes succeed. Writes go to a folder per batch id and
-replace that folder, so a batch replayed after a restart writes the same rows again
-instead of adding a second copy. ``available_now`` drains what has arrived and stops;
+micro-batch only after its writes succeed. Tag rows are loads of the raw tag table, which
+knows the batches it holds. Other writes go to a folder per batch id and replace that folder.
+Either way a batch replayed after a restart adds no second copy. ``available_now`` drains what has arrived and stops;
 without it the query keeps running.
 """
 
@@ -17,8 +17,8 @@ from grantscope.config import DEFAULT_FUNDER, DEFAULT_URL_PREFIX
 from grantscope.functions.dates import epoch_ms_to_date
 from grantscope.operators.marts import keyword_tags, project_signal
 from grantscope.session import hadoop_fs
-from grantscope.sinks.tables import TAG_COLUMNS
-from grantscope.streaming.decode import dead_letters, decode_messages, message_tag_rows
+from grantscope.sinks.tables import TAG_COLUMNS, load_rows
+from grantscope.streaming.decode import dead_letter_messages, dead_letters, decode_messages, message_tag_rows
 
 STATE_COLUMNS = ["project_id", "title", "status", "lead_funder", "grant_category", "start_date", "end_date", "last_offset"]
 
@@ -47,26 +47,38 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, mod
     return writer.start()
 
 
+def _write_dead_letters(decoded: DataFrame, out: str, batch_id: int) -> None:
+    """Each dead letter as a keyed JSON message, with the place of the message that failed."""
+    dead_letter_messages(dead_letters(decoded)).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+
 def start_tag_stream(
-    events: DataFrame, keywords, out: str, checkpoint: str, url_prefix: str = DEFAULT_URL_PREFIX,
-    available_now: bool = True,
+    events: DataFrame, keywords, tag_table: str, dead_letter_folder: str, checkpoint: str,
+    url_prefix: str = DEFAULT_URL_PREFIX, available_now: bool = True,
 ) -> StreamingQuery:
     """Tag every valid message and route the failures to dead letters.
 
-    Each batch appends its tag rows to ``out/tags`` and its dead letters to
-    ``out/dead_letters``, both keyed by batch id.
+    Each batch is one load of the raw tag table ``tag_table``, so its rows reach the marts like
+    those of a batch ingest. The table remembers the last batch of every stream, named by its
+    checkpoint: a batch that comes again after a restart adds nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
-        rows = message_tag_rows(decoded, keywords, url_prefix).select(*TAG_COLUMNS)
-        rows.write.mode("overwrite").parquet(batch_folder(f"{out}/tags", batch_id))
-        dead_letters(decoded).write.mode("overwrite").parquet(batch_folder(f"{out}/dead_letters", batch_id))
+        rows = message_tag_rows(decoded, keywords, url_prefix)
+        order = ["event_partition", "event_offset", "keyword"]
+        load_rows(rows, tag_table, TAG_COLUMNS, order, allow_empty=True, batch=(checkpoint, batch_id))
+        _write_dead_letters(decoded, dead_letter_folder, batch_id)
         decoded.unpersist()
 
     return _start(events, handle, checkpoint, available_now)
 
 
+def start_dead_letter_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Only the failures of a message stream, without tagging the rest."""
+    return _start(events, lambda batch, n: _write_dead_letters(decode_messages(batch), out, n), checkpoint, available_now)
+
+
 def start_decode_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write every decoded message to a Parquet file sink (exactly once)."""
     from grantscope.streaming.decode import decoded_view
@@ -86,7 +98,7 @@ def _deciding_messages(events: DataFrame) -> DataFrame:
         epoch_ms_to_date(F.col("start_ms")).alias("start_date"),
         epoch_ms_to_date(F.col("end_ms")).alias("end_date"),
     )
-    return usable.groupBy("event_key").agg(F.max_by(message, F.col("event_offset")).alias("m"))
+    return usable.groupBy("event_key").agg(F.max_by(message, F.struct("event_offset", "event_partition")).alias("m"))
 
 
 def start_state_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import bruteforce
 from grantscope.plans import ingest, records, runs
+from grantscope.sinks.manifest import read_loads
 from grantscope.sinks.tables import TAG_COLUMNS
 
 STAMP = dt.datetime(2026, 12, 20, 6, 0, tzinfo=dt.timezone.utc)
@@ -53,7 +54,7 @@ def test_ingest_stamps_one_run_time_and_loads(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     rows = ingest.ingest_funder_tags(spark, root, ingested_at=STAMP, target=f"{scratch}/t", export_dir=f"{scratch}/x")
     assert rows.select("ingested_at").distinct().count() == 1
-    stored = spark.read.parquet(f"{scratch}/t")
+    stored = read_loads(spark, f"{scratch}/t")
     assert stored.count() == rows.count()
     assert stored.select("row_seq").distinct().count() == stored.count()
 

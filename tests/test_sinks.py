@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantscope.sinks import csv as csv_sink
+from grantscope.sinks.manifest import ConcurrentLoadError, Commit, commit, newest_commit, read_loads
 from grantscope.sinks.tables import TAG_COLUMNS, EmptyLoadError, load_rows, read_stored
 from grantscope.session import local_path
 from grantscope.plans.runs import TAG_SCHEMA
@@ -40,7 +41,7 @@ def test_append_then_overwrite(spark, scratch):
     table = f"{scratch}/tags"
     load_rows(_rows(spark, ["a", "b"]), table, TAG_COLUMNS, ["project_id"])
     load_rows(_rows(spark, ["c"]), table, TAG_COLUMNS, ["project_id"])
-    stored = spark.read.parquet(table)
+    stored = read_loads(spark, table)
     assert stored.count() == 3
     seqs = [r["row_seq"] for r in stored.orderBy("row_seq").collect()]
     assert len(set(seqs)) == 3
@@ -57,4 +58,31 @@ def test_empty_run_is_refused_unless_allowed(spark, scratch):
     with pytest.raises(EmptyLoadError):
         load_rows(empty, table, TAG_COLUMNS)
     load_rows(empty, table, TAG_COLUMNS, overwrite=True, allow_empty=True)
-    assert spark.read.parquet(table).count() == 0
+    assert read_loads(spark, table).count() == 0
+
+
+def test_failed_overwrite_leaves_the_old_rows(spark, scratch):
+    table = f"{scratch}/tags"
+    load_rows(_rows(spark, ["a", "b"]), table, TAG_COLUMNS)
+    broken = _rows(spark, ["c"]).withColumn("title", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        load_rows(broken, table, TAG_COLUMNS, overwrite=True)
+    assert sorted(r["title"] for r in read_stored(spark, table, TAG_COLUMNS).collect()) == ["a", "b"]
+
+
+def test_plain_parquet_table_takes_further_loads(spark, scratch):
+    table = f"{scratch}/tags"
+    _rows(spark, ["a"]).select(F.lit(7).cast("long").alias("row_seq"), "*").write.parquet(table)
+    load_rows(_rows(spark, ["b"]), table, TAG_COLUMNS)
+    rows = read_loads(spark, table).orderBy("row_seq").collect()
+    assert [r["title"] for r in rows] == ["a", "b"] and rows[1]["row_seq"] > rows[0]["row_seq"] == 7
+
+
+def test_second_writer_is_stopped(spark, scratch):
+    table = f"{scratch}/tags"
+    load_rows(_rows(spark, ["a"]), table, TAG_COLUMNS)
+    seen = newest_commit(spark, table)
+    load_rows(_rows(spark, ["b"]), table, TAG_COLUMNS)
+    with pytest.raises(ConcurrentLoadError):
+        commit(spark, table, seen, Commit())
+    assert read_loads(spark, table).count() == 2

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-
-from pyspark.sql import functions as F
+import os
 
 from grantscope.operators.tagging import keyword_array
 from grantscope.sources.taxonomy import taxonomy_load
 from grantscope.streaming import jobs as J
 from grantscope.streaming.decode import dead_letters, decode_messages, message_tag_rows
 from grantscope.streaming.source import EVENT_SCHEMA, file_stream
-from grantscope.plans.streams import TAG_SCHEMA
-from grantscope.sinks.tables import TAG_COLUMNS
+from grantscope.plans.streams import LETTER_SCHEMA
+from grantscope.sinks.manifest import read_loads
+from grantscope.sinks.tables import TAG_COLUMNS, load_rows, read_stored
 from pages import TEST_TAXONOMY, taxonomy_df
 
 AT = dt.datetime(2026, 10, 12, 13, 0, tzinfo=dt.timezone.utc)
@@ -62,41 +62,36 @@ def test_tag_stream_resumes_after_restart_without_duplicates(spark, scratch):
     second = [("a", message("a", status="Closed")), ("c", message("c", text="slurm"))]
     _write_events(spark, scratch, [first])
     src = f"{scratch}/events"
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    J.start_tag_stream(file_stream(spark, src, 1), keywords(spark), out, ck).awaitTermination()
-    _write_events(spark, scratch + "/more", [second])
+    table, letters, ck = f"{scratch}/tags", f"{scratch}/letters", f"{scratch}/ck"
+    J.start_tag_stream(file_stream(spark, src, 1), keywords(spark), table, letters, ck).awaitTermination()
     events(spark, second, first_offset=3).coalesce(1).write.parquet(f"{src}/part=001")
-    J.start_tag_stream(file_stream(spark, src, 1), keywords(spark), out, ck).awaitTermination()
-    got = J.read_batches(spark, f"{out}/tags", TAG_SCHEMA, TAG_COLUMNS)
+    J.start_tag_stream(file_stream(spark, src, 1), keywords(spark), table, letters, ck).awaitTermination()
+    got = read_stored(spark, table, TAG_COLUMNS)
     pairs = sorted((r["project_id"], r["keyword"], r["status"]) for r in got.collect())
     assert pairs == [("a", "aws", "Active"), ("a", "aws", "Closed"), ("a", "machine learning", "Active"),
                      ("a", "machine learning", "Closed"), ("b", "kubernetes", "Active"), ("c", "slurm", "Active")]
-    letters = J.read_batches(spark, f"{out}/dead_letters", "event_partition int, event_offset long, dl_key string, original string, error_type string, error string", ["dl_key"])
-    assert letters.count() == 1
-
-
-def test_replayed_batch_adds_no_rows(spark, scratch):
-    df = events(spark, [("a", message("a"))])
-    captured = {}
-
-    class Capture:
-        def foreachBatch(self, fn):
-            captured["fn"] = fn
-            return self
-
-    handler_source = J.start_tag_stream.__code__
-    assert handler_source is not None
-    from grantscope.streaming import jobs
-
-    original = jobs._start
-    jobs._start = lambda stream, handler, checkpoint, available_now, mode="append": captured.setdefault("fn", handler)
-    try:
-        jobs.start_tag_stream(df, keywords(spark), f"{scratch}/out", f"{scratch}/ck")
-    finally:
-        jobs._start = original
-    captured["fn"](df, 0)
-    captured["fn"](df, 0)
-    assert J.read_batches(spark, f"{scratch}/out/tags", TAG_SCHEMA, TAG_COLUMNS).count() == 2
+    written = J.read_batches(spark, letters, LETTER_SCHEMA, ["key", "value"]).collect()
+    assert [(r["key"], json.loads(r["value"])["original"]) for r in written] == [("unknown", "{bad")]
+
+
+def test_stream_adds_each_batch_to_the_raw_table_once(spark, scratch):
+    """A stream that lost its record of the last batch delivers it again."""
+    table = f"{scratch}/tags"
+    stored = message_tag_rows(decode_messages(events(spark, [("old", message("old", text="slurm"))])), keywords(spark))
+    load_rows(stored, table, TAG_COLUMNS)
+    _write_events(spark, scratch, [[("a", message("a"))]])
+    run = lambda: J.start_tag_stream(file_stream(spark, f"{scratch}/events"), keywords(spark), table, f"{scratch}/dl", f"{scratch}/ck")
+    run().awaitTermination()
+    for name in ("0", ".0.crc"):  # the mark that batch 0 is done
+        os.remove(f"{scratch}/ck/commits/{name}")
+    run().awaitTermination()
+    rows = read_loads(spark, table).orderBy("row_seq").collect()
+    assert [(r["project_id"], r["keyword"]) for r in rows] == [("old", "slurm"), ("a", "aws"), ("a", "machine learning")]
+
+
+def test_large_numeric_ids_key_dead_letters_in_digits(spark):
+    df = events(spark, [(None, '{"id": 1e20}'), (None, '{"id": 1.5}')])
+    assert [r["dl_key"] for r in dead_letters(decode_messages(df)).orderBy("event_offset").collect()] == ["100000000000000000000", "1.5"]
 
 
 def test_state_keeps_newest_valid_and_applies_deletes(spark, scratch):
