@@ -12,7 +12,7 @@ medians and from some documents of the group; after two steps the ``FINALISTS``
 determinant go on until they settle, and the least determinant wins. Each step is two
 aggregations with partial sums, so a group of any size is spread over all tasks. Groups with fewer than
 ``min_group`` documents are too small for a covariance of their own and share that of all
-small groups of their language.
+small groups of their language. If these too are fewer, they are judged among all documents.
 
 A null text has no words and fails the first rule; null languages and sources are groups
 of their own; equal rows get equal verdicts.
@@ -38,6 +38,7 @@ FINALISTS = 2
 SETTLED = 0.01  # a step that lowers the log determinant by no more is the last
 TAIL = 1e-6  # share of well-behaved documents that the cut-off would reject
 MIN_GROUP = 200
+EVERYTHING = "all documents"  # judges what is left of languages with few documents
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Statistics of a document and the least spread that a group is given in each: where nearly
@@ -167,24 +168,35 @@ def _estimate(stats: DataFrame) -> DataFrame:
     return stored(_least(settled, 1).drop("_start", "_log_det"), "outlier-estimates")
 
 
+def _group_names(judged: DataFrame, min_group: int) -> DataFrame:
+    """The group that judges each language and source: their own, small ones their language's, the rest all documents."""
+    sizes = judged.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") < min_group).groupBy(F.col("lang").alias("_lang")).agg(F.sum("_n").alias("_pooled"))
+    sizes = sizes.join(small, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
+    own = F.to_json(F.struct("lang", F.coalesce("source", F.lit("")).alias("source"), F.col("source").isNull().alias("none")))
+    pool = F.when(F.col("_pooled") >= min_group, F.to_json(F.struct("lang"))).otherwise(EVERYTHING)
+    return sizes.select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.when(F.col("_n") >= min_group, own).otherwise(pool).alias("_group")
+    )
+
+
 def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP, tail: float = TAIL) -> DataFrame:
     """``doc_id``, the text counts, ``base_failed``, ``kept`` and the ``distance`` of every document."""
     counted = docs.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("_t"))
     counted = counted.select("doc_id", "lang", "source", *[f"_t.{c}" for c in COUNTS], F.col("_t.n_loud").alias("_n_loud"))
     stats = stored(counted.withColumns(_axes()).withColumn("base_failed", base_failed()), "text-statistics")
 
-    judged = stats.where("not base_failed")
-    sizes = judged.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_n"))
-    own = F.when(F.col("_n") >= min_group, F.to_json(F.struct("lang", "source"))).otherwise(F.to_json(F.struct("lang")))
-    names = stored(sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), own.alias("_group")), "outlier-groups")
+    names = stored(_group_names(stats.where("not base_failed"), min_group), "outlier-groups")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     stats = stats.join(broadcast_if_small(names), same, "left").drop("_lang", "_source")
 
     judged = stats.where("not base_failed")
+    if not names.where(F.col("_group") == EVERYTHING).isEmpty():
+        judged = judged.where(F.col("_group") != EVERYTHING).unionByName(judged.withColumn("_group", F.lit(EVERYTHING)))
     groups = broadcast_if_small(_estimate(judged))
 
     placed = stats.join(groups, "_group", "left").withColumn("_d2", F.when(~F.col("base_failed"), _distance()))
-    middle = placed.where("not base_failed").groupBy("_group").agg(F.percentile_approx("_d2", 0.5, 1000).alias("_mid"))
+    middle = judged.join(groups, "_group").withColumn("_d2", _distance()).groupBy("_group").agg(F.percentile_approx("_d2", 0.5, 1000).alias("_mid"))
     # The core of a group is narrower than the group; its median distance sets the scale.
     scale = F.greatest(F.col("_mid") / F.lit(chi_square_quantile(0.5, len(AXES))), F.lit(1.0))
     middle = broadcast_if_small(stored(middle.select("_group", scale.alias("_scale")), "outlier-scale"))

@@ -69,6 +69,18 @@ def test_quality_rules_reject_a_large_bad_share(spark, bad):
     assert sum(kept[r[0]] for r in spam) <= 0.02 * len(spam)
 
 
+def test_quality_rules_judge_lone_documents_among_all(spark):
+    """A group of one would be its own centre and always pass."""
+    rng = random.Random(5)
+    good = [(i, sentence(rng, rng.randint(60, 160)), "en", None, 0, None) for i in range(300)]
+    spam = " ".join(f"{w} $$ ##" for w in sentence(rng, 100).split())
+    rows = [*good, (1000, spam, "xx", "site0", 0, None), (1001, spam, None, None, 0, None), (1002, sentence(rng, 100), "xx", None, 0, None)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept[1000] and not kept[1001] and kept[1002]
+    assert sum(kept[i] for i in range(300)) >= 294
+    assert judge_quality(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
 def test_license_places(spark):
     rows = make_documents(10) + LICENSED
     found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
