@@ -1,7 +1,7 @@
 """From raw documents to shards of training data.
 
 Each stage takes the documents that the one before kept and returns those it keeps, with
-their columns unchanged; the last adds the shard. Between stages, documents are written to
+their columns unchanged; the last adds ``shard``, in place of a column of that name. Between stages, documents are written to
 shared storage.
 
 1. language: texts in no known language go.
@@ -40,11 +40,12 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_one_per_class(docs)
+    return _apart(docs, keep_one_per_class)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return _apart(docs, lambda rows: drop_leaks(rows, items))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
