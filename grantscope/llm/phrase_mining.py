@@ -43,6 +43,7 @@ COVERED = (80, 100)  # a phrase goes if a longer one that holds it has this shar
 TOP = 2_000
 HELD_KEYS = 1 << 22  # phrases that a task gathers before it adds them up
 NO_LANGUAGE = "und"
+UNSPELLED = 2  # marks frequent phrases whose words are not known yet
 COUNTS = "phrase long, size byte, n long"
 SPELLED = "phrase long, lang string, words string, n long"
 
@@ -133,7 +134,7 @@ def _count(table: Broadcast, step: int, shards: int, longest: int):
 
 
 def _spell(table: Broadcast, longest: int):
-    """The words and language of every phrase in ``table``, once a task, and the words of each language."""
+    """The words and language of every phrase marked ``UNSPELLED``, once a task, and how many words each language has."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stamps, known = _received(table), set()
@@ -141,7 +142,7 @@ def _spell(table: Broadcast, longest: int):
             owner = np.repeat(np.arange(len(names)), n_words)
             phrases, langs, words = [], [], []
             for size, places, keys, _ in text.phrases(stamps, longest):
-                found = stamps[keys >> np.uint64(64 - SLOT_BITS)] > 0
+                found = stamps[keys >> np.uint64(64 - SLOT_BITS)] == UNSPELLED
                 keys, first = np.unique(keys[found], return_index=True)
                 new = np.array([k not in known for k in keys.tolist()], bool)
                 known.update(keys[new].tolist())
@@ -198,12 +199,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     total = reduce(DataFrame.union, counted).groupBy("phrase").agg(reduce(Column.__add__, once).alias("f"))
     frequent = stored(total.where(F.col("f") >= least), "phrase-totals")
     stamps[:] = 0
-    _stamp(stamps, frequent, 1)
-    table = _send(spark, stamps)
-    spelled = corpus.select("text", "lang").mapInArrow(_spell(table, longest), SPELLED)
-    spelled = stored(spelled.groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n")), "phrase-words")
-    phrases = spelled.where("words is not null").join(frequent, "phrase").select("lang", "words", "f")
-    return stored(phrases, "phrase-frequent"), spelled.where("words is null and n > 0").select("lang", "n")
+    _stamp(stamps, frequent, UNSPELLED)
+    spelled = []
+    for shard in range(shards):  # most phrases are spelled in the first one
+        table = _send(spark, stamps)
+        rows = corpus.where(F.col("shard") == shard).select("text", "lang").mapInArrow(_spell(table, longest), SPELLED)
+        spelled.append(stored(rows.groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n")), "phrase-words"))
+        np.minimum(stamps, 1, out=stamps)
+        _stamp(stamps, frequent.join(reduce(DataFrame.union, spelled), "phrase", "left_anti"), UNSPELLED)
+        table.destroy()
+    spelled = reduce(DataFrame.union, spelled)
+    phrases = spelled.where("words is not null").select("phrase", "lang", "words").distinct().join(frequent, "phrase")
+    totals = spelled.where("words is null").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
+    return stored(phrases.select("lang", "words", "f"), "phrase-frequent"), totals
 
 
 def _part(words: Column, first: Column | int, size: Column | int) -> Column:
