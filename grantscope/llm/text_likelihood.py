@@ -1,19 +1,20 @@
 """Score whole texts with a language model learned from the corpus.
 
-A text is a sequence of words and one end. Words fall into classes: the most frequent words
-are classes of their own, the others go by their first two bytes. A probabilistic suffix
-tree over the classes says how likely each class is after the ones before it, and the
-class's words share that by how often they occur, with one part for all unknown words of the
-class. Beside the model's score stands the add-one unigram score of the same tokens.
+A text is a sequence of words and one end. Each of the most frequent words is a symbol of its
+own, if it is frequent enough to be counted in a run; the others share symbols by their first two bytes. A probabilistic suffix tree over the
+symbols says how likely each one is after those before it. Words that share a symbol share its
+chance by how often they occur, with one part for all unknown words. Beside the model's score
+stands the add-one unigram score of the same tokens.
 
-Word counts cover the whole training part of the corpus. Words above ``1 / FREQUENT`` of all
-tokens, of which there can be no more than ``FREQUENT``, are sent to the tasks as a table and
-cover most of each text; the rest are looked up by a join, so neither a huge vocabulary nor
-a very common word is a burden. Words are told apart by 64-bit hashes.
+Word counts and the tree cover the whole training part of the corpus and grow with it. Of each
+table, the entries above a fixed share of all tokens, whose number is therefore bounded, are sent
+to the tasks and cover most of each text; the rest are looked up by a join, so neither a huge
+vocabulary nor a very common word is a burden. Words are told apart by 64-bit hashes.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A null or
 empty text is one end. Repeated rows are scored and learned as often as they occur. Without
-training texts, all classes are equally likely.
+training texts, all symbols are equally likely. Texts of any length are scored whole; one text is
+held by one task. Columns other than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.hashing import chunks, hash_words, word_starts
-from grantscope.llm.suffix_tree import DEPTH, START, SYMBOLS, SuffixTree, contexts_of, find, grow, longer_contexts, root_tree
+from grantscope.llm.suffix_tree import DEPTH, END, LEAST, SYMBOLS, Marks, find, grow_tree, runs_of
 from grantscope.llm.tables import stored
 
 FREQUENT = 1 << 17
-END, OTHER = 0, 254  # classes of the end and of words with a rare beginning
-OWN_CLASSES = 120  # most frequent words
-BEGINNINGS = START - 2 - OWN_CLASSES
+FREQUENT_RUNS = 1 << 21
+OTHER = SYMBOLS - 1  # symbol of words with a rare beginning
+OWN_SYMBOLS = 30_000  # most frequent words
+BEGINNINGS = OTHER - 1 - OWN_SYMBOLS
 
 
 def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,17 +49,17 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @dataclass(frozen=True)
-class WordClasses:
-    words: np.ndarray  # sorted hashes of words with a class of their own
-    word_class: np.ndarray
-    beginning_class: np.ndarray  # of every possible beginning
+class WordSymbols:
+    words: np.ndarray  # sorted hashes of words with a symbol of their own
+    word_symbol: np.ndarray
+    beginning_symbol: np.ndarray  # of every possible beginning
 
     def sequences(self, hashes: np.ndarray, beginnings: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The classes of each text's words with an end after them, and where texts start."""
+        """The symbols of each text's words with an end after them, and where texts start."""
         place, own = find(self.words, hashes)
-        classes = self.beginning_class[beginnings]
-        classes[own] = self.word_class[place[own]]
-        return np.insert(classes, starts[1:], END), starts + np.arange(len(starts))
+        symbols = self.beginning_symbol[beginnings]
+        symbols[own] = self.word_symbol[place[own]]
+        return np.insert(symbols, starts[1:], END), starts + np.arange(len(starts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,106 +73,99 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(beginnings[where]), pa.array(n.astype(np.int64))], names=["word", "beginning", "n"])
 
 
-def _count_contexts(classes: WordClasses, contexts: np.ndarray, length: int):
-    """Sum up what follows each of ``contexts`` in a task; one row per pair that occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(contexts) * SYMBOLS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in chunks(batch.column("text")):
-                symbols, starts = classes.sequences(*read_words(data, offsets))
-                at, code = contexts_of(symbols, starts, length)
-                place, known = find(contexts, code)
-                counts += np.bincount(place[known] * SYMBOLS + symbols[at[known]], minlength=len(counts))
-        pair = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], names=["pair", "n"])
-
-    return count
-
-
-def train_tree(texts: DataFrame, classes: WordClasses, root: np.ndarray) -> SuffixTree:
-    """Grow the tree level by level over all of ``texts``; ``root`` counts the classes.
-
-    A level has at most ``1 / SHARE`` contexts, and only their sums reach the driver.
-    """
-    tree = root_tree(root)
-    contexts = np.arange(SYMBOLS, dtype=np.int64) | 1 << 8
-    for length in range(1, DEPTH + 1):
-        if not len(contexts):
-            break
-        pairs = texts.select("text").mapInArrow(_count_contexts(classes, contexts, length), "pair long, n long")
-        found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(len(contexts) * SYMBOLS)
-        counts[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-        counts = counts.reshape(-1, SYMBOLS)
-        tree = grow(tree, contexts, counts, length)
-        contexts = longer_contexts(contexts, counts, length + 1)
-    return tree
-
-
-def _classify(vocabulary: DataFrame) -> tuple[WordClasses, np.ndarray, np.ndarray]:
-    """Word classes with their tokens and distinct words."""
-    learned = vocabulary.where("n > 0")
-    own = learned.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).orderBy("word").toArrow()
-    own_word, own_beginning, own_n = (own.column(c).to_numpy() for c in ("word", "beginning", "n"))
-    starts = learned.groupBy("beginning").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toArrow()
+def _assign_symbols(vocabulary: DataFrame, frequent: pa.Table, least: int) -> tuple[WordSymbols, np.ndarray, np.ndarray]:
+    """Symbols of words, with their tokens and with what a word's count is divided by (as log10)."""
+    word, beginning, n_word = (frequent.column(c).to_numpy() for c in ("word", "beginning", "n"))
+    own = np.lexsort((word, -n_word))[:OWN_SYMBOLS]
+    own = np.sort(own[n_word[own] >= least])
+    starts = vocabulary.where("n > 0").groupBy("beginning").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toArrow()
     tokens, distinct = np.zeros(1 << 16), np.zeros(1 << 16)
     tokens[starts.column("beginning").to_numpy()] = starts.column("n").to_numpy()
     distinct[starts.column("beginning").to_numpy()] = starts.column("distinct").to_numpy()
-    np.subtract.at(tokens, own_beginning, own_n)
-    np.subtract.at(distinct, own_beginning, 1)
+    np.subtract.at(tokens, beginning[own], n_word[own])
+    np.subtract.at(distinct, beginning[own], 1)
 
     of_beginning = np.full(1 << 16, OTHER)
     common = np.lexsort((np.arange(1 << 16), -tokens))[:BEGINNINGS]
-    of_beginning[common] = np.arange(BEGINNINGS) + 1 + OWN_CLASSES
-    of_word = np.arange(len(own_word)) + 1
+    of_beginning[common] = np.arange(BEGINNINGS) + 1 + OWN_SYMBOLS
+    of_word = np.arange(len(own)) + 1
     n = np.bincount(of_beginning, weights=tokens, minlength=SYMBOLS)
-    words = np.bincount(of_beginning, weights=distinct, minlength=SYMBOLS)
-    n[of_word], words[of_word] = own_n, 1
-    return WordClasses(own_word, of_word, of_beginning), n, words
+    shared = np.log10(n + np.bincount(of_beginning, weights=distinct, minlength=SYMBOLS) + 1)
+    n[of_word], shared[of_word] = n_word[own], np.log10(n_word[own] + 1)
+    shared[END] = 0
+    return WordSymbols(word[own], of_word, of_beginning), n, shared
 
 
-def _score_texts(frequent: np.ndarray, counts: np.ndarray, classes: WordClasses, tree: SuffixTree, sizes: np.ndarray):
-    """Sums over the classes and frequent words of each text, and its other words with their numbers."""
+def _distinct_in_texts(owner: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[pa.Array, pa.Array]:
+    """Lists of each text's distinct hashes and of how often they occur in it."""
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    fresh = np.ones(len(owner), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    fresh = np.flatnonzero(fresh)
+    cuts = np.searchsorted(owner[fresh], np.arange(texts + 1)).astype(np.int32)
+    times = np.diff(fresh, append=len(owner)).astype(np.int32)
+    return pa.ListArray.from_arrays(cuts, pa.array(hashes[fresh])), pa.ListArray.from_arrays(cuts, pa.array(times))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _read_texts(frequent: np.ndarray, counts: np.ndarray, symbols: WordSymbols):
+    """Each text's symbols, sums over its frequent words, and its other words with their numbers."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 hashes, beginnings, cuts = read_words(data, offsets)
                 texts = end - first
-                symbols, starts = classes.sequences(hashes, beginnings, cuts)
-                model = np.add.reduceat(tree.log10(symbols, starts) - sizes[symbols], starts[:-1])
+                sequence, starts = symbols.sequences(hashes, beginnings, cuts)
+                sequence = pa.py_buffer(sequence.astype(np.uint16))
                 owner = np.repeat(np.arange(texts), np.diff(cuts))
                 place, known = find(frequent, hashes)
                 found = counts[place[known]] if len(counts) else np.zeros(0)
-                n_known = np.bincount(owner[known][found > 0], minlength=texts)
-                weight = np.bincount(owner[known], weights=np.log10(found + 1), minlength=texts)
-                owner, hashes = owner[~known], hashes[~known]
-                order = np.lexsort((hashes, owner))
-                owner, hashes = owner[order], hashes[order]
-                fresh = np.ones(len(owner), bool)
-                fresh[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-                fresh = np.flatnonzero(fresh)
-                rare = np.searchsorted(owner[fresh], np.arange(texts + 1)).astype(np.int32)
-                times = np.diff(fresh, append=len(owner)).astype(np.int32)
                 columns = [
                     batch.column("doc_id").slice(first, texts),
+                    batch.column("learn").slice(first, texts),
+                    pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer((2 * starts).astype(np.int32)), sequence]),
                     pa.array(np.diff(cuts)),
-                    pa.array(model),
-                    pa.array(n_known, pa.int64()),
-                    pa.array(weight, pa.float64()),
-                    pa.ListArray.from_arrays(rare, pa.array(hashes[fresh])),
-                    pa.ListArray.from_arrays(rare, pa.array(times)),
+                    pa.array(np.bincount(owner[known][found > 0], minlength=texts), pa.int64()),
+                    pa.array(np.bincount(owner[known], weights=np.log10(found + 1), minlength=texts), pa.float64()),
+                    *_distinct_in_texts(owner[~known], hashes[~known], texts),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "model", "known", "weight", "word", "times"])
+                names = ["doc_id", "learn", "symbols", "n_words", "known", "weight", "word", "times"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return read
+
+
+def _score_sequences(single: np.ndarray, frequent: pa.Table, marks: Marks | None):
+    """Sum up the weights of each text's symbols and frequent runs; list its other runs that are marked."""
+    table, weights = frequent.column("run").to_numpy(), frequent.column("weight").to_numpy()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in chunks(batch.column("symbols")):
+                symbols, texts = data.view(np.uint16).astype(np.int64), end - first
+                owner = np.repeat(np.arange(texts), np.diff(offsets) // 2)
+                model = np.bincount(owner, weights=single[symbols], minlength=texts)
+                others = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+                for length in range(2, DEPTH + 2) if marks else ():
+                    at, runs = runs_of(symbols, length)
+                    marked = marks(runs)
+                    at, runs = owner[at[marked]], runs[marked]
+                    place, known = find(table, runs)
+                    model += np.bincount(at[known], weights=weights[place[known]], minlength=texts)
+                    others.append((at[~known], runs[~known]))
+                lists = _distinct_in_texts(*map(np.concatenate, zip(*others, strict=True)), texts)
+                columns = [batch.column("row").slice(first, texts), pa.array(model), *lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "model", "run", "times"])
 
     return score
 
 
-def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, least: int = LEAST, frequent_runs: int = FREQUENT_RUNS) -> DataFrame:
     """Scores of every document; the model learns from rows where ``learn`` is true.
 
-    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
+    Runs of symbols count from ``least`` occurrences on. Those above ``1 / frequent_runs`` of all
+    tokens are sent to the tasks. Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     """
     texts = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     words = texts.select("text", "learn").mapInArrow(_count_words, "word long, beginning long, n long")
@@ -180,30 +175,35 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     total = (facts["n"] or 0) + ends
     weight = float(np.log10(total + facts["distinct"] + (ends > 0) + 1))
 
-    classes, n, distinct = _classify(vocabulary)
-    n[END] = ends
-    tree = train_tree(texts.where("learn"), classes, n)
-    sizes = np.log10(n + distinct + 1)
-    sizes[END] = 0  # there is only one end
-
     is_frequent = F.col("n") * FREQUENT >= max(total, 1)
     frequent = vocabulary.where(is_frequent).orderBy("word").toArrow()
-    score = _score_texts(frequent.column("word").to_numpy(), frequent.column("n").to_numpy(), classes, tree, sizes)
-    schema = "doc_id long, n_words long, model double, known long, weight double, word array<long>, times array<int>"
-    rows = texts.select("doc_id", "text").mapInArrow(score, schema)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    symbols, n, shared = _assign_symbols(vocabulary, frequent, least)
+    n[END] = ends
+    read = _read_texts(frequent.column("word").to_numpy(), frequent.column("n").to_numpy(), symbols)
+    schema = "doc_id long, learn boolean, symbols binary, n_words long, known long, weight double, word array<long>, times array<int>"
+    rows = stored(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "text-symbols")
+
+    single, tree = grow_tree(rows.where("learn"), n, least)
+    is_sent = F.col("n") * frequent_runs >= total
+    sent = tree.where(is_sent).orderBy("run").select("run", F.col("weight") / np.log(10)).toDF("run", "weight").toArrow()
+    score = _score_sequences(single / np.log(10) - shared, sent, None if tree.isEmpty() else Marks(tree))
+    scored = stored(rows.select("row", "symbols").mapInArrow(score, "row long, model double, run array<long>, times array<int>"), "text-scores")
 
     rest = rows.select("row", F.explode(F.arrays_zip("word", "times")).alias("_w")).select("row", "_w.*")
     rest = rest.join(vocabulary.where((F.col("n") > 0) & ~is_frequent).select("word", "n"), "word")
-    rest = rest.groupBy("row").agg(
-        F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_weight")
-    )
-    found = F.col("weight") + F.coalesce("rare_weight", F.lit(0.0))
+    rest = rest.select("row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("rare"), F.lit(0.0).alias("model"))
+    runs = scored.select("row", F.explode(F.arrays_zip("run", "times")).alias("_r")).select("row", "_r.*")
+    runs = runs.join(tree.where(~is_sent).select("run", "weight"), "run")
+    runs = runs.select("row", F.lit(0), F.lit(0.0), F.col("times") * F.col("weight") / np.log(10))
+    parts = rest.union(runs).union(scored.select("row", F.lit(0), F.lit(0.0), "model"))
+    parts = parts.groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum("rare").alias("rare"), F.sum("model").alias("model"))
+
+    found = F.col("weight") + F.col("rare")
     tokens = F.col("n_words") + 1
-    return rows.drop("word", "times").join(rest, "row", "left").select(
+    return rows.drop("word", "times", "symbols").join(parts, "row").select(
         "doc_id",
         tokens.alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (found + float(np.log10(ends + 1)) - tokens * weight).alias("base_score"),
         (found + F.col("model")).alias("score"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.language_centroids import UNKNOWN, fit_languages, identify_languages
 from grantscope.llm.pu_quality import fit_quality, score_quality
-from grantscope.llm.suffix_tree import SYMBOLS, grow, root_tree
+from grantscope.llm.suffix_tree import DEPTH, DISCOUNT, END, SYMBOLS, count_runs, grow_tree
 from grantscope.llm.text_likelihood import score_texts
 
 
@@ -70,12 +70,60 @@ def test_text_likelihood(spark):
     assert all(math.isfinite(r["score"]) for r in score_texts(docs, F.lit(False)).collect())
 
 
-def test_suffix_tree_keeps_contexts_that_tell_something():
-    counts = np.zeros((2, SYMBOLS))
-    counts[0, [1, 2]] = 900_000, 100_000
-    counts[1, [1, 2]] = 500_000, 500_000
-    tree = grow(root_tree(counts.sum(axis=0)), np.array([(1 << 8) + 1, (1 << 8) + 2]), counts, 1)
-    assert len(tree.states) == 3
-    assert np.allclose(tree.chances.sum(axis=1), 1)
-    same = grow(root_tree(counts[0]), np.array([(1 << 8) + 1]), counts[:1], 1)
-    assert len(same.states) == 1
+def test_runs_looked_up_by_a_join_score_the_same(spark):
+    docs = spark.createDataFrame(make_documents(300), SCHEMA).where("doc_id is not null").distinct()
+    sent, joined = ({r["doc_id"]: r["score"] for r in score_texts(docs, F.lit(True), 3, share).collect()} for share in (1 << 21, 1))
+    assert sent.keys() == joined.keys() and all(math.isclose(sent[i], joined[i], rel_tol=1e-9) for i in sent)
+
+
+def plain_tree(sequences: list[list[int]], least: int) -> tuple[dict, dict]:
+    """Kept contexts with what follows them and what they leave to their suffix; and chances without context."""
+    runs = Counter(tuple(s[i : i + k]) for s in sequences for k in range(1, DEPTH + 2) for i in range(len(s) - k + 1))
+    total = sum(n for run, n in runs.items() if len(run) == 1)
+    root = {s: (runs[s,] + 1 / SYMBOLS) / (total + 1) for s in range(SYMBOLS)}
+    states = {}
+    for context in sorted((r for r, n in runs.items() if n >= least and len(r) <= DEPTH and r[-1] != END), key=len):
+        after = {r[-1]: n for r, n in runs.items() if r[:-1] == context and n >= least}
+        if not after:
+            continue
+        before = {s: plain_chance(states, root, context[1:], s) for s in after}
+        n, others = runs[context], runs[context] - sum(after.values())
+        gain = sum(c * math.log(c / n / before[s]) for s, c in after.items())
+        gain += others * math.log(others / n / (1 - sum(before.values()))) if others else 0
+        if gain > 0.5 * len(after) * math.log(n):
+            spare = (others + DISCOUNT * len(after)) / n
+            states[context] = {s: (c - DISCOUNT) / n for s, c in after.items()}, spare
+    return states, root
+
+
+def plain_chance(states: dict, root: dict, history: tuple, symbol: int) -> float:
+    """The chance of a symbol by the longest suffix of its history that is a state."""
+    for start in range(len(history)):
+        if history[start:] in states:
+            after, spare = states[history[start:]]
+            return after.get(symbol, 0) + spare * plain_chance(states, root, history[start + 1 :], symbol)
+    return root[symbol]
+
+
+def test_suffix_tree_equals_a_plain_one(spark):
+    rng = random.Random(8)
+    sequences = [[END], [SYMBOLS - 1, END]]
+    for _ in range(150):
+        text = [rng.randint(1, 4)]
+        while len(text) < 40:
+            text.append(text[-2] if len(text) > 2 and text[-1] == 3 else rng.choice([1, 2, 3, 4, text[-1] % 4 + 1, SYMBOLS - 1]))
+        sequences.append([*text, END])
+    table = spark.createDataFrame([(bytearray(np.array(s, np.uint16).tobytes()),) for s in sequences], "symbols binary")
+    counts = np.bincount(np.concatenate(sequences), minlength=SYMBOLS).astype(float)
+    single, tree = grow_tree(table, counts, least=5)
+    weights = {r["run"]: r["weight"] for r in tree.collect()}
+    states, root = plain_tree(sequences, 5)
+    assert {len(s) for s in states} == {1, 2, 3}
+    for s in sequences[:40]:
+        found = sum(single[s])
+        for k in range(2, DEPTH + 2):
+            for i in range(len(s) - k + 1):
+                found += weights.get((k << 60) + sum(x << 15 * (k - 1 - j) for j, x in enumerate(s[i : i + k])), 0)
+        expected = sum(math.log(plain_chance(states, root, tuple(s[max(0, i - DEPTH) : i]), x)) for i, x in enumerate(s))
+        assert math.isclose(found, expected, rel_tol=1e-9)
+    assert count_runs(table.limit(0), 2, None, 4, 1).isEmpty()
