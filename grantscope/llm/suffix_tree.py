@@ -103,8 +103,12 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
     gather and send it packed, dealt into ``2 ** groups`` groups of even size.
     """
 
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        runs, n = np.unique(np.concatenate(held), return_counts=True)
+    unused = np.uint64(64 - BITS * length)  # low bits, zero in every packed run
+
+    def packed(runs: np.ndarray) -> pa.RecordBatch:
+        runs.sort()
+        first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+        runs, n = runs[first], np.diff(first, append=len(runs))
         group = (runs >> np.uint64(64 - groups)).astype(np.int64)
         cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
@@ -116,7 +120,7 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
         return pa.RecordBatch.from_arrays(columns, names=["group", "runs", "n"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = np.empty(HELD_RUNS, np.uint64), 0
         for batch in batches:
             for _, _, data, _ in chunks(batch.column("symbols")):
                 symbols = data.view(np.uint16).astype(np.int64)
@@ -126,13 +130,16 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
                     marked = np.zeros(len(symbols), bool)
                     marked[ends] = marks(shorter)
                     runs = runs[marked[at] & marked[at - 1]]
-                held.append(spread(runs))
-                size += len(runs)
-                if size >= HELD_RUNS:
-                    yield packed(held)
-                    held, size = [], 0
+                runs = spread(runs.astype(np.uint64) << unused)
+                while len(runs):
+                    some = runs[: HELD_RUNS - size]
+                    held[size : size + len(some)] = some
+                    runs, size = runs[len(some) :], size + len(some)
+                    if size == HELD_RUNS:
+                        yield packed(held)
+                        size = 0
         if size:
-            yield packed(held)
+            yield packed(held[:size])
 
     def total(group: pa.Table) -> pa.Table:
         runs = np.concatenate([_from_planes(v.as_buffer(), np.uint64) for v in group.column("runs")])
@@ -142,7 +149,7 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
         first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
         n = np.add.reduceat(n, first)
         with np.errstate(over="ignore"):
-            runs = (runs[first] * np.uint64(_GATHER)).view(np.int64)
+            runs = (runs[first] * np.uint64(_GATHER) >> unused).view(np.int64) | length << LENGTH_AT
         return pa.table({"run": runs[n >= least], "n": n[n >= least]})
 
     sent = sequences.select("symbols").mapInArrow(gather, "group long, runs binary, n binary")

@@ -32,7 +32,7 @@ from grantscope.llm.suffix_tree import DEPTH, END, LEAST, SYMBOLS, Marks, find,
 from grantscope.llm.tables import stored
 
 FREQUENT = 1 << 17
-FREQUENT_RUNS = 1 << 21
+FREQUENT_RUNS = 1 << 22
 OTHER = SYMBOLS - 1  # symbol of words with a rare beginning
 OWN_SYMBOLS = 30_000  # most frequent words
 BEGINNINGS = OTHER - 1 - OWN_SYMBOLS
