@@ -83,6 +83,18 @@ LICENSES = {
     "cc-by-nc-nd": ("cc by nc nd [1234] [05]", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
 }
 
+# Names without a version, as in 'under the GNU GPL'; any closer name around one goes before it
+FAMILIES = {
+    "apache": "apache(?: software| public)? licen[cs]ed?",
+    "bsd": "bsd(?: style)? licen[cs]ed?",
+    "gpl": "(?:gnu )?(?:general public licen[cs]e|gpl)",
+    "lgpl": "(?:gnu )?(?:(?:lesser|library) general public licen[cs]e|lgpl)",
+    "mpl": "mozilla public licen[cs]e",
+    "epl": "eclipse public licen[cs]e",
+    "artistic": "artistic licen[cs]e",
+    "cc": "creative commons licen[cs]ed?",
+}
+
 # Sentences of licence texts: (label, pattern)
 SENTENCES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -92,11 +104,11 @@ SENTENCES = [
     ("bsd-2", "redistribution and use in source and binary forms"),
     ("zlib", "the origin of this software must not be misrepresented"),
     ("apache-2", "you may not use this file except in compliance with the license"),
-    ("gpl-2", "general public license as published by the free software foundation either version 2"),
-    ("gpl-3", "general public license as published by the free software foundation either version 3"),
-    ("lgpl-2", "lesser general public license as published by the free software foundation either version 2"),
-    ("lgpl-3", "lesser general public license as published by the free software foundation either version 3"),
-    ("agpl-3", "affero general public license as published by the free software foundation"),
+    ("gpl-2", "(?:gnu )?general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "(?:gnu )?general public license as published by the free software foundation either version 3"),
+    ("lgpl-2", "(?:gnu )?lesser general public license as published by the free software foundation either version 2"),
+    ("lgpl-3", "(?:gnu )?lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "(?:gnu )?affero general public license as published by the free software foundation"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("public-domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain"),
@@ -187,7 +199,8 @@ def signature_rules() -> list[Rule]:
         rules.append(Rule(label, 95, f"spdx license identifier (?:{identifier})"))
         rules.append(Rule(label, 80, f"{grant}(?:{names})(?: licen[cs]e)?"))
         own_word = any(word in names for word in ("license", "licence"))
-        ending = "(?: licen[cs]e)?" if own_word or label.startswith("cc") else " licen[cs]e"
+        ending = "(?: licen[cs]ed?)?" if own_word or label.startswith("cc") else " licen[cs]ed?"
         rules.append(Rule(label, 60, f"(?:{names}){ending}"))
+    rules += [Rule(label, 50, pattern) for label, pattern in FAMILIES.items()]
     rules += [Rule(label, 90, pattern) for label, pattern in SENTENCES]
     return sorted(rules, key=lambda rule: -rule.priority)

@@ -94,7 +94,27 @@ def test_license_places(spark):
         assert (row["first_word"], row["last_word"]) == ((min(places)[0], max(places)[0]) if places else (None, None))
         assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
     labels = [found[i]["labels"] for i in range(200, 205)]
-    assert labels == ["mit", "cc-by-nc", "apache-2", "gpl-3", ""]
+    assert labels == ["mit", "cc-by-nc", "apache,apache-2", "gpl-3", ""]  # "version 20" is no known version
+
+
+def test_license_names_with_and_without_versions(spark):
+    expected = {
+        "Licensed under the GNU GPL.": "gpl",
+        "It is under the BSD license": "bsd",
+        "See the Apache License for details": "apache",
+        "MIT-licensed code": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        "under the GNU Lesser General Public License version 3": "lgpl-3",
+        "the GNU Lesser General Public License": "lgpl",
+        "GNU Affero General Public License": "agpl-3",
+        "the BSD 3-Clause license and the Simplified BSD License": "bsd-2,bsd-3",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3": "gpl-3",
+        "an artistic choice of creative people in common": "",
+    }
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(expected)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(rows).collect()}
+    assert dict(zip(expected, (found[i] for i in range(len(expected))), strict=True)) == expected
+    assert scan_licenses(rows.limit(0)).isEmpty()
 
 
 def examples(parsed) -> list[str]:
