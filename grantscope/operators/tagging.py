@@ -1,16 +1,19 @@
 """Keyword tagging: a theta join of records and taxonomy on substring containment.
 
-The taxonomy is a configuration table, so it becomes one literal array and every record
-keeps the keywords its combined text contains (``filter`` + ``explode``). This stays
-inside the JVM, needs no shuffle and keeps overlapping matches such as ``hybrid cloud``
-and ``cloud``. ``found_in`` names the searched fields that hold the keyword on their own;
-a phrase spanning two fields leaves it empty.
+The taxonomy is a configuration table, so every task gets all of it, as an Aho-Corasick
+automaton that finds all keywords in one pass over a text. The cost hardly depends on the
+number of keywords, no shuffle is needed, and overlapping matches such as ``hybrid cloud``
+and ``cloud`` are kept. ``found_in`` names the searched fields that hold the keyword on their
+own; a phrase spanning two fields leaves it empty.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +23,28 @@ from grantscope.functions.text import combined_text
 _LOWER = {col: f"_lc_{col}" for _, col in SEARCHED_FIELDS}
 
 
-def keyword_array(taxonomy_pairs: DataFrame) -> Column:
-    """The normalised taxonomy as a literal ``array<struct<keyword, category>>``."""
+def keyword_matcher(taxonomy_pairs: DataFrame) -> Callable[[Column], Column]:
+    """A function of a text column that gives the taxonomy entries each text contains.
+
+    They come in keyword order as ``array<struct<keyword, category>>``, empty for a NULL text.
+    Keywords are taken as they are, so texts should be lower-cased like them.
+    """
     rows = sorted(taxonomy_pairs.select("keyword", "category").collect(), key=lambda r: r["keyword"])
-    pairs = json.dumps([r.asDict() for r in rows])
-    return F.from_json(F.lit(pairs), "array<struct<keyword:string,category:string>>")
+    keywords = [r["keyword"] for r in rows]
+    entries = F.from_json(F.lit(json.dumps([r.asDict() for r in rows])), "array<struct<keyword:string,category:string>>")
+
+    @F.pandas_udf("array<int>")
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for place, keyword in enumerate(keywords):
+            automaton.add_word(keyword, place)
+        automaton.make_automaton()
+        for texts in batches:
+            yield texts.map(lambda text: sorted({place for _, place in automaton.iter(text)}) if text else [])
+
+    if not keywords:
+        return lambda text: entries
+    return lambda text: F.transform(places(text), lambda place: F.get(entries, place))
 
 
 def with_search_text(records: DataFrame) -> DataFrame:
@@ -44,14 +64,12 @@ def tag_records(records: DataFrame, keywords, keep: list[str]) -> DataFrame:
     """One row per record and contained keyword, with ``category``, ``keyword`` and
     ``found_in`` after the ``keep`` columns.
 
-    ``keywords`` comes from :func:`keyword_array`. ``records`` must carry the decoded
+    ``keywords`` comes from :func:`keyword_matcher`. ``records`` must carry the decoded
     ``abstract_text``, ``tech_abstract_text`` and ``potential_impact``. The text
     columns are dropped right after tagging, so no later shuffle moves them.
     """
     searchable = with_search_text(records)
-    text = F.col("combined_text")
-    hits = F.filter(keywords, lambda k: text.contains(k["keyword"]))
-    exploded = searchable.select(*keep, *_LOWER.values(), F.explode(hits).alias("_tag"))
+    exploded = searchable.select(*keep, *_LOWER.values(), F.explode(keywords(F.col("combined_text"))).alias("_tag"))
     return exploded.select(
         *keep,
         F.col("_tag.category").alias("category"),

@@ -23,9 +23,9 @@ TERM_FEATURES = 1 << 18
 
 
 def searched_texts(records: DataFrame, keywords) -> DataFrame:
-    """Decoded records as texts with their taxonomy ``hits`` (see :func:`grantscope.operators.tagging.keyword_array`)."""
+    """Decoded records as texts with their taxonomy ``hits`` (see :func:`grantscope.operators.tagging.keyword_matcher`)."""
     texts = with_search_text(records).select("project_id", "title", "combined_text")
-    return texts.withColumn("hits", F.filter(keywords, lambda k: F.col("combined_text").contains(k["keyword"])))
+    return texts.withColumn("hits", keywords(F.col("combined_text")))
 
 
 def project_terms(texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grantscope.config import DEFAULT_FUNDER, DEFAULT_RECENT_SINCE, DEFAULT_URL_PREFIX
 from grantscope.functions.dates import newest_instant, timestamp_lit
 from grantscope.operators import records as R
-from grantscope.operators.tagging import keyword_array, tag_records
+from grantscope.operators.tagging import keyword_matcher, tag_records
 from grantscope.session import run_dir
 from grantscope.sinks import csv as csv_sink
 from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, load_rows
@@ -68,7 +68,7 @@ def tag_rows(
 ) -> DataFrame:
     """Raw tag rows (the 12 tag columns) plus the source position columns."""
     keep = SOURCE_ORDER + ["project_id", "title", "status", "lead_funder", "grant_category", "start_date", "end_date"]
-    tagged = tag_records(records, keyword_array(taxonomy_pairs), keep)
+    tagged = tag_records(records, keyword_matcher(taxonomy_pairs), keep)
     return tagged.select(
         *SOURCE_ORDER,
         *TAG_COLUMNS[:9],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantscope.config import DEFAULT_FUNDER, DEFAULT_URL_PREFIX
 from grantscope.operators import records as R
-from grantscope.operators.tagging import keyword_array, tag_records, with_search_text
+from grantscope.operators.tagging import keyword_matcher, tag_records, with_search_text
 from grantscope.plans.ingest import checked_elements, landed_pages, run_timestamp, taxonomy
 from grantscope.sources import pages as P
 from grantscope.sources.tables import GRANT_PAGES, read_table
@@ -71,7 +71,7 @@ def funder_filter(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER)
 
 def tag_projects(spark: SparkSession, root: str, cache: str = "full") -> DataFrame:
     decoded = R.decode_text(_valid(spark, root, cache))
-    return tag_records(decoded, keyword_array(taxonomy(spark, root)), ["file_path", "position", "project_id"])
+    return tag_records(decoded, keyword_matcher(taxonomy(spark, root)), ["file_path", "position", "project_id"])
 
 
 def taxonomy_load(spark: SparkSession, root: str) -> DataFrame:

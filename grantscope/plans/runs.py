@@ -20,7 +20,7 @@ from grantscope.session import run_dir
 from grantscope.sinks import csv as csv_sink
 from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, continue_table, load_rows, read_stored
 from grantscope.sources import pages as P
-from grantscope.operators.tagging import keyword_array, with_search_text
+from grantscope.operators.tagging import keyword_matcher, with_search_text
 from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS, read_table, spread
 
 
@@ -65,8 +65,8 @@ def ingest_counters(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER
     mine = F.col("is_valid") & (F.col("lead_funder") == F.lit(funder))
     records = R.decode_text(checked.withColumn("_mine", F.coalesce(mine, F.lit(False))))
     text = with_search_text(records)
-    keywords = keyword_array(ingest.taxonomy(spark, root))
-    hits = F.size(F.filter(keywords, lambda k: F.col("combined_text").contains(k["keyword"])))
+    keywords = keyword_matcher(ingest.taxonomy(spark, root))
+    hits = F.size(keywords(F.col("combined_text")))
     per_page = text.groupBy("file_path", "page_num").agg(
         F.count("position").cast("long").alias("records"),
         F.count_if(F.col("is_valid")).cast("long").alias("valid"),

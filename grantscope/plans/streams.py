@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.config import DEFAULT_FUNDER, DEFAULT_URL_PREFIX
 from grantscope.operators.marts import SIGNAL_COLUMNS
-from grantscope.operators.tagging import keyword_array
+from grantscope.operators.tagging import keyword_matcher
 from grantscope.plans.ingest import taxonomy
 from grantscope.session import run_dir
 from grantscope.sinks.tables import TAG_COLUMNS, read_stored
@@ -48,7 +48,7 @@ def stream_tag_events(spark: SparkSession, root: str, url_prefix: str = DEFAULT_
     table = tag_table or f"{folder}/funder_tag_loads"
     events = warehouse_stream(spark, root, max_files_per_trigger)
     J.start_tag_stream(
-        events, keyword_array(taxonomy(spark, root)), table, f"{folder}/dead_letters", f"{folder}/_checkpoint", url_prefix
+        events, keyword_matcher(taxonomy(spark, root)), table, f"{folder}/dead_letters", f"{folder}/_checkpoint", url_prefix
     ).awaitTermination()
     return read_stored(spark, table, TAG_COLUMNS)
 
@@ -75,7 +75,7 @@ def stream_project_state(spark: SparkSession, root: str, out: str | None = None)
 def stream_category_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_counts", out)
     events = warehouse_stream(spark, root)
-    J.start_category_count_stream(events, keyword_array(taxonomy(spark, root)), folder, f"{folder}/_checkpoint").awaitTermination()
+    J.start_category_count_stream(events, keyword_matcher(taxonomy(spark, root)), folder, f"{folder}/_checkpoint").awaitTermination()
     return J.read_latest_batch(spark, f"{folder}/counts", "category string, projects long", ["category", "projects"])
 
 
@@ -84,6 +84,6 @@ def stream_signal(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER,
     folder = _folder(spark, "stream_signal", out)
     events = warehouse_stream(spark, root)
     J.start_signal_stream(
-        events, keyword_array(taxonomy(spark, root)), folder, f"{folder}/_checkpoint", funder, as_of, url_prefix
+        events, keyword_matcher(taxonomy(spark, root)), folder, f"{folder}/_checkpoint", funder, as_of, url_prefix
     ).awaitTermination()
     return J.read_latest_batch(spark, f"{folder}/signal", SIGNAL_SCHEMA, SIGNAL_COLUMNS)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import vocabulary as V
-from grantscope.operators.tagging import keyword_array
+from grantscope.operators.tagging import keyword_matcher
 from grantscope.plans.ingest import landed_pages, prepared_records, taxonomy
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
-    return V.searched_texts(prepared_records(landed_pages(spark, root)), keyword_array(taxonomy(spark, root)))
+    return V.searched_texts(prepared_records(landed_pages(spark, root)), keyword_matcher(taxonomy(spark, root)))
 
 
 def keyword_candidates(spark: SparkSession, root: str, min_projects: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 
-from grantscope.operators.tagging import keyword_array
+from grantscope.operators.tagging import keyword_matcher
 from grantscope.sources.taxonomy import taxonomy_load
 from grantscope.streaming import jobs as J
 from grantscope.streaming.decode import dead_letters, decode_messages, message_tag_rows
@@ -32,7 +32,7 @@ def events(spark, values, partition=0, first_offset=0):
 
 
 def keywords(spark):
-    return keyword_array(taxonomy_load(taxonomy_df(spark, TEST_TAXONOMY)))
+    return keyword_matcher(taxonomy_load(taxonomy_df(spark, TEST_TAXONOMY)))
 
 
 def test_dead_letters_and_keys(spark):

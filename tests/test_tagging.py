@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from grantscope.operators import records as R
-from grantscope.operators.tagging import keyword_array, tag_records
+from grantscope.operators.tagging import keyword_matcher, tag_records
 from grantscope.sources import pages as P
 from grantscope.sources.taxonomy import taxonomy_load
 from pages import TEST_TAXONOMY, page_body, pages_df, record, taxonomy_df
@@ -12,7 +12,7 @@ from pages import TEST_TAXONOMY, page_body, pages_df, record, taxonomy_df
 def tags_of(spark, recs, taxonomy=TEST_TAXONOMY):
     pages = pages_df(spark, [page_body(recs)])
     valid = R.decode_text(R.valid_records(R.check_records(P.explode_records(P.parse_pages(pages)))))
-    kw = keyword_array(taxonomy_load(taxonomy_df(spark, taxonomy)))
+    kw = keyword_matcher(taxonomy_load(taxonomy_df(spark, taxonomy)))
     return tag_records(valid, kw, ["project_id"])
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from grantscope.functions.words import terms_outside, words_around
 from grantscope.operators import vocabulary as V
-from grantscope.operators.tagging import keyword_array
+from grantscope.operators.tagging import keyword_matcher
 from grantscope.plans import records, vocabulary
 from pages import TEST_TAXONOMY, taxonomy_df
 
@@ -103,11 +103,11 @@ def test_projects_without_their_keyword_rank_first(spark):
     birds = "volunteers count garden birds at dawn near hedges and ponds walk {}"
     rows = [(f"c{i}", "t", compute.format(i) + (" using mpi" if i >= 5 else ""), None, None) for i in range(40)]
     rows += [(f"b{i}", "t", birds.format(i), None, None) for i in range(40)]
-    keywords = keyword_array(taxonomy_df(spark, TEST_TAXONOMY))
+    keywords = keyword_matcher(taxonomy_df(spark, TEST_TAXONOMY))
     found = V.missed_projects(V.searched_texts(spark.createDataFrame(rows, RECORD), keywords)).orderBy("score", ascending=False).collect()
     assert {r["project_id"] for r in found[:5]} == {f"c{i}" for i in range(5)} and len(found) == 45
 
 
 def test_no_texts(spark):
-    texts = V.searched_texts(spark.createDataFrame([], RECORD), keyword_array(taxonomy_df(spark, TEST_TAXONOMY)))
+    texts = V.searched_texts(spark.createDataFrame([], RECORD), keyword_matcher(taxonomy_df(spark, TEST_TAXONOMY)))
     assert V.keyword_candidates(texts).count() == V.missed_projects(texts).count() == 0
