@@ -39,6 +39,7 @@ VALIDATED_COLUMNS = [
     "department", "abstract_text", "tech_abstract_text", "potential_impact", "href", "created",
     "start_ms", "end_ms",
 ]
+REJECTED_COLUMNS = ["file_path", "page_num", "position", "record", "reason"]
 PROJECT_ROW_COLUMNS = [
     "project_id", "title", "status", "lead_funder", "grant_category", "department", "start_date",
     "end_date", "project_url", "ingested_at",

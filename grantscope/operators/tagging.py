@@ -60,19 +60,19 @@ def _found_in(keyword: Column) -> Column:
     )
 
 
-def tag_records(records: DataFrame, keywords, keep: list[str]) -> DataFrame:
-    """One row per record and contained keyword, with ``category``, ``keyword`` and
-    ``found_in`` after the ``keep`` columns.
+def with_tags(records: DataFrame, keywords: Callable[[Column], Column]) -> DataFrame:
+    """Add ``tags``, an ``array<struct<category, keyword, found_in>>`` of the contained keywords.
 
     ``keywords`` comes from :func:`keyword_matcher`. ``records`` must carry the decoded
-    ``abstract_text``, ``tech_abstract_text`` and ``potential_impact``. The text
-    columns are dropped right after tagging, so no later shuffle moves them.
+    ``abstract_text``, ``tech_abstract_text`` and ``potential_impact``; records without any text
+    get no tags.
     """
-    searchable = with_search_text(records)
-    exploded = searchable.select(*keep, *_LOWER.values(), F.explode(keywords(F.col("combined_text"))).alias("_tag"))
-    return exploded.select(
-        *keep,
-        F.col("_tag.category").alias("category"),
-        F.col("_tag.keyword").alias("keyword"),
-        _found_in(F.col("_tag.keyword")).alias("found_in"),
-    )
+    found = with_search_text(records).withColumn("tags", keywords(F.col("combined_text")))
+    tags = F.transform("tags", lambda t: F.struct(t["category"], t["keyword"], _found_in(t["keyword"]).alias("found_in")))
+    return found.withColumn("tags", tags).select(*records.columns, "tags")
+
+
+def tag_records(records: DataFrame, keywords: Callable[[Column], Column], keep: list[str]) -> DataFrame:
+    """One row per record and contained keyword: the ``keep`` columns, ``category``, ``keyword``
+    and ``found_in`` (see :func:`with_tags`). No later shuffle moves the texts."""
+    return with_tags(records, keywords).select(*keep, F.inline("tags"))

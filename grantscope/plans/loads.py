@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,21 +161,31 @@ def accumulate_ingestions(
     full_at = full_ingested_at or ingest.run_timestamp(full_pages)
     recent_at = recent_ingested_at or (full_at + dt.timedelta(seconds=1))
     full = ingest.funder_tag_rows(spark, root, pages=full_pages, funder=funder, ingested_at=full_at, url_prefix=url_prefix)
-    recent = ingest.recent_ingest(spark, root, funder=funder, ingested_at=recent_at, url_prefix=url_prefix)
+    recent = ingest.funder_tag_rows(spark, root, ingest.recent_pages(spark, root), funder, recent_at, url_prefix)
+    recent = recent.select(*TAG_COLUMNS)
     streamed = stream_tag_events(spark, root, url_prefix)
     return S.accumulate({"history": history, "full": full, "recent": recent, "stream": streamed})
 
 
-def refresh_all(
+class Refresh(NamedTuple):
+    """What a weekly run gives back: the rebuilt signal mart and the results of the three checks."""
+
+    signal: DataFrame
+    not_null: DataFrame
+    unique: DataFrame
+    accepted_values: DataFrame
+
+
+def refresh_warehouse(
     spark: SparkSession, root: str, funder: str = C.DEFAULT_FUNDER, ingested_at=None, as_of=None,
     url_prefix: str = C.DEFAULT_URL_PREFIX, warehouse: str | None = None,
-) -> DataFrame:
+) -> Refresh:
     """The weekly run: ingest both branches, rebuild staging and the five marts, check.
 
-    Raw tables are appended in ``warehouse`` (by default a fresh run folder), where a
-    missing one goes on from the stored table. Marts are published only after both ingests
-    succeeded; the check results are written beside them. ``ingested_at`` defaults to
-    a time after every stored load. Returns the rebuilt signal mart.
+    Each landed page is parsed once for both branches. Raw tables are appended in ``warehouse``
+    (by default a fresh run folder), where a missing one goes on from the stored table. Marts are
+    published only after both ingests succeeded; the check results are kept beside them.
+    ``ingested_at`` defaults to a time after every stored load.
     """
     folder = warehouse or run_dir(spark, "refresh_all")
     for name in (FUNDER_TAG_LOADS, ALL_TAG_LOADS, PROJECT_LOADS):
@@ -185,11 +196,15 @@ def refresh_all(
     if ingested_at is None:
         stored = [newest_instant(manifest.read_loads(spark, t), "ingested_at") for t in tables.values()]
         ingested_at = max([ingest.run_timestamp(pages), *(t + dt.timedelta(seconds=1) for t in stored if t)])
-    ingest.ingest_funder_tags(spark, root, funder, ingested_at, url_prefix, target=tables[FUNDER_TAG_LOADS],
-                              export_dir=f"{folder}/exports", rejects_dir=f"{folder}/rejected_pages", pages=pages)
-    ingest.ingest_all_projects(spark, root, ingested_at, url_prefix, project_target=tables[PROJECT_LOADS],
-                               tag_target=tables[ALL_TAG_LOADS], export_dir=f"{folder}/exports",
-                               pages=pages, keep_rejects=False)
+    landing = ingest.store_landing(spark, root, pages, None, folder)
+    exports = f"{folder}/exports"
+    ingest.ingest_funder_tags(
+        spark, root, funder, ingested_at, url_prefix, target=tables[FUNDER_TAG_LOADS], export_dir=exports, landing=landing
+    )
+    ingest.ingest_all_projects(
+        spark, root, ingested_at, url_prefix, project_target=tables[PROJECT_LOADS], tag_target=tables[ALL_TAG_LOADS],
+        export_dir=exports, landing=landing,
+    )
     raw = {n: manifest.read_loads(spark, p) for n, p in tables.items()}
     marts_dir = f"{folder}/marts"
     latest_funder = S.latest_funder_tags(raw[FUNDER_TAG_LOADS], funder)
@@ -202,7 +217,14 @@ def refresh_all(
     built["funding_landscape"] = replace_mart(M.funding_landscape(latest_proj, as_of), f"{marts_dir}/funding_landscape", M.landscape_order())
     built["growth_trends"] = replace_mart(M.growth_trends(built["all_keyword_tags"]), f"{marts_dir}/growth_trends", ["category", "quarter"])
     tested = {**raw, "latest_funder_tags": latest_funder, "latest_all_tags": latest_all, "latest_projects": latest_proj, **built}
-    checks.not_null_results(tested).write.mode("overwrite").parquet(f"{folder}/checks/not_null")
-    checks.unique_results(tested).write.mode("overwrite").parquet(f"{folder}/checks/unique")
-    checks.accepted_results(tested).write.mode("overwrite").parquet(f"{folder}/checks/accepted_values")
-    return built["project_signal"]
+    results = {
+        "not_null": checks.not_null_results(tested),
+        "unique": checks.unique_results(tested),
+        "accepted_values": checks.accepted_results(tested),
+    }
+    return Refresh(built["project_signal"], **{n: manifest.replace_rows(r, f"{folder}/checks/{n}") for n, r in results.items()})
+
+
+def refresh_all(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The rebuilt signal mart of a weekly run (:func:`refresh_warehouse`)."""
+    return refresh_warehouse(spark, root, **params).signal

@@ -14,6 +14,7 @@ from grantscope.config import DEFAULT_FUNDER, DEFAULT_URL_PREFIX
 from grantscope.operators import records as R
 from grantscope.operators.tagging import keyword_matcher, tag_records, with_search_text
 from grantscope.plans.ingest import checked_elements, landed_pages, run_timestamp, taxonomy
+from grantscope.session import run_dir, shared_dir
 from grantscope.sources import pages as P
 from grantscope.sources.tables import GRANT_PAGES, read_table
 
@@ -22,8 +23,18 @@ def page_json_scan(spark: SparkSession, root: str) -> DataFrame:
     return P.page_json_scan(read_table(spark, root, GRANT_PAGES))
 
 
-def rejected_pages(spark: SparkSession, root: str) -> DataFrame:
-    return P.rejected_pages(read_table(spark, root, GRANT_PAGES))
+def _quarantined(rows: DataFrame, name: str, folder: str | None) -> DataFrame:
+    """Add ``rows`` to the quarantine ``folder``, by default a new one, and return them."""
+    shared_dir(rows.sparkSession)
+    folder = folder or run_dir(rows.sparkSession, "quarantine")
+    rows = rows.checkpoint()
+    rows.write.mode("append").parquet(f"{folder}/{name}")
+    return rows
+
+
+def rejected_pages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Landed pages with a bad envelope, which also go to the ``quarantine`` folder."""
+    return _quarantined(P.rejected_pages(read_table(spark, root, GRANT_PAGES)), "rejected_pages", quarantine)
 
 
 def explode_projects(spark: SparkSession, root: str, cache: str = "full") -> DataFrame:
@@ -34,8 +45,10 @@ def validate_projects(spark: SparkSession, root: str, cache: str = "full") -> Da
     return R.valid_records(checked_elements(landed_pages(spark, root, cache))).select(*R.VALIDATED_COLUMNS)
 
 
-def rejected_records(spark: SparkSession, root: str, cache: str = "full") -> DataFrame:
-    return R.rejected_records(checked_elements(landed_pages(spark, root, cache)))
+def rejected_records(spark: SparkSession, root: str, cache: str = "full", quarantine: str | None = None) -> DataFrame:
+    """Records that break the schema, which also go to the ``quarantine`` folder."""
+    rows = R.rejected_records(checked_elements(landed_pages(spark, root, cache)))
+    return _quarantined(rows, "rejected_records", quarantine)
 
 
 def _valid(spark, root, cache="full"):

@@ -19,9 +19,7 @@ from grantscope.plans.streams import TAG_SCHEMA
 from grantscope.session import run_dir
 from grantscope.sinks import csv as csv_sink
 from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS, continue_table, load_rows, read_stored
-from grantscope.sources import pages as P
-from grantscope.operators.tagging import keyword_matcher, with_search_text
-from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS, read_table, spread
+from grantscope.sources.tables import FUNDER_TAG_LOADS, PROJECT_LOADS
 
 
 def _run_projects(spark, root, ingested_at=None, url_prefix=DEFAULT_URL_PREFIX):
@@ -54,24 +52,15 @@ def top_funders(spark: SparkSession, root: str, k: int = 10, **params) -> DataFr
 def ingest_counters(spark: SparkSession, root: str, funder: str = DEFAULT_FUNDER, url_prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
     """Per-page counters of a one-funder run with running totals in page order.
 
-    One pass: every valid page keeps a row even without records (``posexplode_outer``),
-    each record's tag count is the size of its matched-keyword list (no explode), and
-    one aggregate per page adds them up.
+    One pass and one aggregate; every valid page keeps a row even without records. Only the
+    funder's records are decoded and tagged.
     """
-    pages = ingest.landed_pages(spark, root)
-    parsed = P.parse_pages(spread(pages)).where(F.col("is_valid"))
-    elements = parsed.select("file_path", "page_num", F.posexplode_outer("records").alias("position", "record"))
-    checked = R.check_records(elements)
-    mine = F.col("is_valid") & (F.col("lead_funder") == F.lit(funder))
-    records = R.decode_text(checked.withColumn("_mine", F.coalesce(mine, F.lit(False))))
-    text = with_search_text(records)
-    keywords = keyword_matcher(ingest.taxonomy(spark, root))
-    hits = F.size(keywords(F.col("combined_text")))
-    per_page = text.groupBy("file_path", "page_num").agg(
-        F.count("position").cast("long").alias("records"),
-        F.count_if(F.col("is_valid")).cast("long").alias("valid"),
-        F.count_if(F.col("_mine")).cast("long").alias("funder_matches"),
-        F.coalesce(F.sum(F.when(F.col("_mine"), hits)), F.lit(0)).cast("long").alias("tag_rows"),
+    landing = ingest.read_landing(ingest.landed_pages(spark, root), ingest.taxonomy(spark, root), funder)
+    per_page = landing.where("page_error is null").groupBy("file_path", "page_num").agg(
+        F.count("position").alias("records"),
+        F.count_if("is_valid").alias("valid"),
+        F.count_if("wanted").alias("funder_matches"),
+        F.sum(F.size("tags")).alias("tag_rows"),
     )
     counters = per_page.select(
         "file_path", "page_num", "records", "valid", (F.col("records") - F.col("valid")).alias("skipped"),

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce
+from grantscope.operators import records as R
 from grantscope.plans import ingest, records, runs
 from grantscope.sinks.manifest import read_loads
-from grantscope.sinks.tables import TAG_COLUMNS
+from grantscope.sinks.tables import PROJECT_COLUMNS, TAG_COLUMNS
+from pages import TEST_TAXONOMY, page_body, pages_df, record, taxonomy_df
 
 STAMP = dt.datetime(2026, 12, 20, 6, 0, tzinfo=dt.timezone.utc)
 PREFIX = "https://grants.example.org/project/"
@@ -44,6 +46,46 @@ def test_all_funder_tags_match_plain_python(spark, data_dir):
     assert _got(got) == _expected(spark, root, None)
 
 
+def test_one_parse_gives_rows_rejects_and_counts(spark, scratch):
+    good = [record(id="a"), record(id="b", leadFunder="Another Fund"), record(id="c", abstractText=None, techAbstractText=None, potentialImpact=None)]
+    pages = pages_df(spark, [page_body([*good, record(id=7), 5]), "{cut", page_body([])])
+    landing = ingest.read_landing(pages, taxonomy_df(spark, TEST_TAXONOMY)).checkpoint()
+    assert ingest.quarantine(landing, scratch) == {"records": 5, "skipped": 2, "pages": 1}
+    assert [r["page_num"] for r in spark.read.parquet(f"{scratch}/rejected_pages").collect()] == [2]
+    bad = spark.read.parquet(f"{scratch}/rejected_records").orderBy("position").collect()
+    assert [(r["position"], r["reason"]) for r in bad] == [(3, "id is not a string"), (4, "record is not a JSON object")]
+    assert bad[1]["record"] == "5"
+    assert sorted(r[0] for r in landing.where("wanted").select("project_id").collect()) == ["a", "b", "c"]
+    tagged = {f: {r["project_id"] for r in ingest.landing_tags(landing, STAMP, funder=f).collect()} for f in (None, "Another Fund")}
+    assert tagged == {None: {"a", "b"}, "Another Fund": {"b"}}
+    one = ingest.read_landing(pages, taxonomy_df(spark, TEST_TAXONOMY), "Another Fund")
+    assert _got(ingest.landing_tags(one, STAMP)) == _got(ingest.landing_tags(landing, STAMP, funder="Another Fund"))
+
+
+def test_all_projects_are_loaded_exported_and_equal_their_records(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    got = ingest.ingest_all_projects(spark, root, ingested_at=STAMP, project_target=f"{scratch}/p", export_dir=f"{scratch}/x")
+    rows = sorted(map(str, got.collect()))
+    assert rows == sorted(map(str, records.project_rows(spark, root, STAMP).select(*PROJECT_COLUMNS).collect()))
+    assert rows == sorted(map(str, read_loads(spark, f"{scratch}/p").select(*PROJECT_COLUMNS).collect()))
+    export = spark.read.option("header", True).option("escape", '"').csv(f"{scratch}/x/all_projects_20261220_0600.csv")
+    assert export.columns == PROJECT_COLUMNS and export.count() == len(rows)
+
+
+def test_recent_ingest_matches_its_pages(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    expected = ingest.funder_tag_rows(spark, root, ingest.recent_pages(spark, root), ingested_at=STAMP)
+    assert _got(ingest.recent_ingest(spark, root, ingested_at=STAMP)) == _got(expected)
+
+
+def test_rejects_go_to_quarantine(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    for query, columns in ((records.rejected_pages, ["file_path", "reason"]), (records.rejected_records, R.REJECTED_COLUMNS)):
+        rows = query(spark, root, quarantine=scratch).select(*columns)
+        kept = spark.read.parquet(f"{scratch}/{query.__name__}").select(*columns)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, kept.collect())) != []
+
+
 def test_page_limit_counts_pages(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = ingest.page_limit(spark, root, max_pages=5, ingested_at=STAMP)
