@@ -15,6 +15,7 @@ from grantscope.operators.marts import SIGNAL_COLUMNS
 from grantscope.operators.tagging import keyword_matcher
 from grantscope.plans.ingest import taxonomy
 from grantscope.session import run_dir
+from grantscope.sinks.keyed import read_keyed
 from grantscope.sinks.tables import TAG_COLUMNS, read_stored
 from grantscope.streaming import jobs as J
 from grantscope.streaming.decode import DECODED_COLUMNS, read_letters
@@ -27,7 +28,7 @@ TAG_SCHEMA = (
 )
 LETTER_SCHEMA = "event_partition int, event_offset long, key string, value string"
 STATE_SCHEMA = (
-    "event_key string, project_id string, title string, status string, lead_funder string, grant_category string, "
+    "project_id string, title string, status string, lead_funder string, grant_category string, "
     "start_date date, end_date date, last_offset long"
 )
 SIGNAL_SCHEMA = (
@@ -68,8 +69,8 @@ def stream_decode(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def stream_project_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_state", out)
-    J.start_state_stream(warehouse_stream(spark, root), folder, f"{folder}/_checkpoint").awaitTermination()
-    return J.read_latest_batch(spark, f"{folder}/state", STATE_SCHEMA, J.STATE_COLUMNS)
+    J.start_state_stream(warehouse_stream(spark, root), f"{folder}/state", f"{folder}/_checkpoint").awaitTermination()
+    return read_keyed(spark, f"{folder}/state", STATE_SCHEMA)
 
 
 def stream_category_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

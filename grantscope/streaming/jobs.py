@@ -2,7 +2,7 @@
 
 Every job checkpoints its offsets (and state) under ``checkpoint`` and commits a
 micro-batch only after its writes succeed. Tag rows are loads of the raw tag table, which
-knows the batches it holds. Other writes go to a folder per batch id and replace that folder.
+knows the batches it holds, and so does the table of project states. Other writes go to a folder per batch id and replace that folder.
 Either way a batch replayed after a restart adds no second copy. ``available_now`` drains what has arrived and stops;
 without it the query keeps running.
 """
@@ -17,11 +17,10 @@ from grantscope.config import DEFAULT_FUNDER, DEFAULT_URL_PREFIX
 from grantscope.functions.dates import epoch_ms_to_date
 from grantscope.operators.marts import keyword_tags, project_signal
 from grantscope.session import hadoop_fs
+from grantscope.sinks.keyed import upsert
 from grantscope.sinks.tables import TAG_COLUMNS, load_rows
 from grantscope.streaming.decode import dead_letter_messages, dead_letters, decode_messages, message_tag_rows
 
-STATE_COLUMNS = ["project_id", "title", "status", "lead_funder", "grant_category", "start_date", "end_date", "last_offset"]
-
 
 def batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:010d}"
@@ -104,23 +103,12 @@ def _deciding_messages(events: DataFrame) -> DataFrame:
 def start_state_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the current state of every project key, upserting by the newest message.
 
-    A streaming aggregate holds the deciding message per key; each batch merges the
-    keys it changed into the state table (update, insert, or delete for a NULL
-    value) and writes the merged table as a new version.
+    A streaming aggregate holds the deciding message per key; each batch merges the keys it
+    changed into the keyed table ``out`` (update, insert, or delete for a NULL value).
     """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        state_root = f"{out}/state"
-        earlier = [b for b in committed_batches(spark, state_root) if b < batch_id]
-        fresh = changed.select("event_key", "m.*")
-        if earlier:
-            previous = spark.read.parquet(batch_folder(state_root, earlier[-1]))
-            kept = previous.join(fresh.select("event_key"), "event_key", "left_anti")
-            merged = kept.unionByName(fresh.where(~F.col("is_delete")))
-        else:
-            merged = fresh.where(~F.col("is_delete"))
-        merged.write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        upsert(changed.select("event_key", "m.*"), out, "event_key", F.col("is_delete"), (checkpoint, batch_id))
 
     return _start(_deciding_messages(events), merge, checkpoint, available_now, mode="update")
 

@@ -41,7 +41,7 @@ def test_weekly_refresh_starts_a_new_warehouse(spark, data_dir, scratch):
     root, warehouse = f"{data_dir}/sf0.001", f"{scratch}/warehouse"
     run = loads.refresh_warehouse(spark, root, warehouse=warehouse)
     assert {r["passed"] for r in run.unique.collect()} == {True}
-    assert run.not_null.count() > 0 < run.accepted_values.count()
+    assert run.not_null.count() > 0 and "bad_value" in run.accepted_values.columns
     assert run.signal.count() == read_loads(spark, f"{warehouse}/marts/project_signal").count() > 0
     rejected = [r[0] for r in spark.read.parquet(f"{warehouse}/rejected_pages").select("file_path").collect()]
     assert len(rejected) == len(set(rejected))

@@ -6,13 +6,17 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from grantscope.operators.tagging import keyword_matcher
 from grantscope.sources.taxonomy import taxonomy_load
 from grantscope.streaming import jobs as J
 from grantscope.streaming.decode import dead_letters, decode_messages, message_tag_rows
 from grantscope.streaming.source import EVENT_SCHEMA, file_stream
-from grantscope.plans.streams import LETTER_SCHEMA
-from grantscope.sinks.manifest import read_loads
+from grantscope.plans.streams import LETTER_SCHEMA, STATE_SCHEMA
+from grantscope.sinks.keyed import BucketCountError, read_keyed, upsert
+from grantscope.sinks.manifest import newest_commit, read_loads
 from grantscope.sinks.tables import TAG_COLUMNS, load_rows, read_stored
 from pages import TEST_TAXONOMY, taxonomy_df
 
@@ -98,11 +102,31 @@ def test_state_keeps_newest_valid_and_applies_deletes(spark, scratch):
     batch = [("a", message("a")), ("a", message("a", status="Closed")), ("a", "{bad"), ("b", message("b")), ("b", None),
              ("c", message("c"))]
     _write_events(spark, scratch, [batch])
-    J.start_state_stream(file_stream(spark, f"{scratch}/events"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    from grantscope.plans.streams import STATE_SCHEMA
-
-    state = J.read_latest_batch(spark, f"{scratch}/out/state", STATE_SCHEMA, J.STATE_COLUMNS).orderBy("project_id").collect()
-    assert [(r["project_id"], r["status"], r["last_offset"]) for r in state] == [("a", "Closed", 1), ("c", "Active", 5)]
+    table = f"{scratch}/state"
+    run = lambda: J.start_state_stream(file_stream(spark, f"{scratch}/events", 1), table, f"{scratch}/ck").awaitTermination()
+    states = lambda: [(r["project_id"], r["status"], r["last_offset"]) for r in read_keyed(spark, table, STATE_SCHEMA).orderBy("project_id").collect()]
+    run()
+    assert states() == [("a", "Closed", 1), ("c", "Active", 5)]
+    before = set(newest_commit(spark, table).loads)
+    events(spark, [("c", message("c", status="Closed"))], first_offset=6).coalesce(1).write.parquet(f"{scratch}/events/part=001")
+    run()
+    assert states() == [("a", "Closed", 1), ("c", "Closed", 6)]
+    assert len(before & set(newest_commit(spark, table).loads)) == len(before) - 1
+
+
+def test_upserts_equal_a_dict(spark, scratch):
+    schema, held = "k string, v int, gone boolean", {}
+    assert read_keyed(spark, scratch, schema).count() == 0
+    batches = [[("a", 1, False), ("b", 2, False), ("é", None, False), ("", 4, False)], [("a", 5, False), ("b", None, True), ("x", 6, True)],
+               [], [("a", 0, True), ("é", 0, True), ("", 0, True)], [("b", 7, False)]]
+    for n, batch in enumerate(batches):
+        for _ in range(2):  # the second time, the batch comes again
+            upsert(spark.createDataFrame(batch, schema), scratch, "k", F.col("gone"), ("stream", n), buckets=3)
+        for k, v, gone in batch:
+            held.pop(k, None) if gone else held.update({k: v})
+        assert {r["k"]: r["v"] for r in read_keyed(spark, scratch, schema).collect()} == held
+    with pytest.raises(BucketCountError):
+        upsert(spark.createDataFrame([], schema), scratch, "k", F.col("gone"), ("stream", 9), buckets=4)
 
 
 def test_category_counts_ignore_repeats(spark, scratch):
