@@ -103,3 +103,22 @@ def branch_differences(landed: DataFrame, streamed: DataFrame) -> DataFrame:
     )
     columns = F.when(issue == "differs", differing).otherwise(F.array().cast("array<string>"))
     return both.select("project_id", issue.alias("issue"), columns.alias("differing_columns")).where(F.col("issue").isNotNull())
+
+
+def right_tags(projects: DataFrame, stored: DataFrame, taxonomy_pairs: DataFrame) -> DataFrame:
+    """``project_id, keyword, category`` as the texts and the taxonomy have them now.
+
+    ``projects`` has the ``tags`` of each project's newest record. Projects of the ``stored`` tags
+    that are not among them have no text to read, so they keep what the taxonomy still knows.
+    """
+    tagged = projects.select("project_id", F.inline("tags")).select("project_id", "keyword", "category")
+    unread = stored.select("project_id", "keyword").join(projects.select("project_id"), "project_id", "left_anti")
+    return tagged.unionByName(unread.join(taxonomy_pairs.select("keyword", "category"), "keyword"))
+
+
+def tag_corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Tags that are missing (no ``old_category``), stale (no ``new_category``) or in the wrong category."""
+    old = stored.select("project_id", "keyword", F.col("category").alias("old_category"))
+    new = right.select("project_id", "keyword", F.col("category").alias("new_category"))
+    both = old.join(new, ["project_id", "keyword"], "full_outer")
+    return both.where(~F.col("old_category").eqNullSafe(F.col("new_category")))

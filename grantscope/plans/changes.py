@@ -9,9 +9,11 @@ from grantscope.config import DEFAULT_FUNDER
 from grantscope.functions.dates import date_lit, utc_date
 from grantscope.operators import changes as X
 from grantscope.operators import marts as M
-from grantscope.operators.staging import latest_funder_tags
+from grantscope.operators.staging import latest_all_tags, latest_funder_tags
 from grantscope.plans import marts, streams
-from grantscope.plans.ingest import landed_pages, prepared_records
+from grantscope.plans.ingest import landed_pages, prepared_records, read_landing, taxonomy
+from grantscope.session import run_dir, shared_dir
+from grantscope.sinks.manifest import replace_rows
 from grantscope.sources.tables import ALL_TAG_LOADS, FUNDER_TAG_LOADS, PROJECT_LOADS, read_table
 
 
@@ -51,3 +53,19 @@ def stream_batch_check(spark: SparkSession, root: str, funder: str = DEFAULT_FUN
     streamed = state.agg(F.max_by(F.struct("lead_funder", *X.COMPARED), "last_offset").alias("r")).select("project_id", "r.*")
     mine = F.col("lead_funder") == funder
     return X.branch_differences(landed.where(mine), streamed.where(mine))
+
+
+def retag_projects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What is wrong in the stored all-funder tags since the taxonomy or the abstracts were edited.
+
+    The right tags of all projects go to the table ``target``, by default a new one; the load
+    history stays as it is. A project's newest record decides, by landing time.
+    """
+    target = target or f"{run_dir(spark, 'retag_projects')}/project_tags"
+    pages, pairs = landed_pages(spark, root), taxonomy(spark, root)
+    records = read_landing(pages, pairs).where("wanted").select("file_path", "position", "project_id", "tags")
+    records = records.join(pages.select("file_path", "landed_at"), "file_path")
+    newest = records.groupBy("project_id").agg(F.max_by("tags", F.struct("landed_at", "file_path", "position")).alias("tags"))
+    stored = latest_all_tags(read_table(spark, root, ALL_TAG_LOADS))
+    shared_dir(spark)
+    return X.tag_corrections(stored, replace_rows(X.right_tags(newest.checkpoint(), stored, pairs), target))

@@ -8,7 +8,8 @@ import pytest
 
 from compare import SQL_DIR, duckdb_rows, normalised
 from grantscope.operators.changes import active_timeline, branch_differences, tag_drift
-from grantscope.plans import changes, records, streams
+from grantscope.plans import changes, marts, records, streams
+from grantscope.sinks.manifest import read_loads
 
 SIDE = "project_id string, title string, status string, grant_category string, start_date date, end_date date"
 TAGS = "project_id string, keyword string, category string, lead_funder string, row_seq long, ingested_at timestamp"
@@ -88,3 +89,27 @@ def test_stream_check_matches_a_plain_comparison(spark, data_dir, scale):
             expected[p] = ("differs", differing)
     found = changes.stream_batch_check(spark, root).collect()
     assert {r["project_id"]: (r["issue"], r["differing_columns"]) for r in found} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_retagging_equals_plain_python(spark, data_dir, scratch, scale):
+    root = f"{data_dir}/{scale}"
+    got = changes.retag_projects(spark, root, target=f"{scratch}/tags")
+    taxonomy = {r["keyword"]: r["category"] for r in records.taxonomy_load(spark, root).collect()}
+    landed = {r["file_path"]: r["landed_at"] for r in spark.read.parquet(f"{root}/grant_pages.parquet").collect()}
+    newest = {}
+    for r in records.validate_projects(spark, root).select("file_path", "position", "project_id").collect():
+        place = (landed[r["file_path"]], r["file_path"], r["position"])
+        newest[r["project_id"]] = max(place, newest.get(r["project_id"], place))
+    right = {
+        (r["project_id"], r["keyword"]): r["category"]
+        for r in records.tag_projects(spark, root).collect()
+        if newest[r["project_id"]][1:] == (r["file_path"], r["position"])
+    }
+    stored = {(r["project_id"], r["keyword"]): r["category"] for r in marts.latest_all_tags(spark, root).collect()}
+    right |= {(p, k): taxonomy[k] for p, k in stored if p not in newest and k in taxonomy}
+    expected = {(*key, stored.get(key), right.get(key)) for key in stored.keys() | right.keys() if stored.get(key) != right.get(key)}
+    rows = [tuple(r) for r in got.select("project_id", "keyword", "old_category", "new_category").collect()]
+    assert len(rows) == len(expected) > 0 and set(rows) == expected
+    table = {(r["project_id"], r["keyword"]): r["category"] for r in read_loads(spark, f"{scratch}/tags").collect()}
+    assert table == right
