@@ -14,10 +14,12 @@ over candidate counts that are estimated from a sample. The choice changes the w
 
 Equal fingerprints count as one. Those that meet in a part are compared with each other, and
 each is linked at most once, so large groups never expand into all pairs. Where more than
-``CROWD`` meet, they are not compared. Instead each names all fingerprints within half the distance,
-and those that name the same one are linked to the smallest of them. Fingerprints at most
-``DISTANCE`` apart always share such a midpoint, so no link between classes is lost, and the
-work grows with the number of fingerprints, not of pairs.
+``CROWD`` meet, the bits that the part leaves over are dealt into ``DISTANCE + 1`` finer parts.
+Close fingerprints agree in at least one of them, so only those that do meet again. What is still
+crowded after ``SPLITS`` such steps agrees in most bits and is not compared. Instead each names all
+fingerprints within half the distance, and those that name the same one are linked to the smallest
+of them. Fingerprints at most ``DISTANCE`` apart always share such a midpoint, so no link between
+classes is lost, and the work grows with the number of fingerprints, not of pairs.
 
 A text of fewer than four words is one shingle of all its words. A null text and one without
 words have the fingerprint zero, which links like any other. Long texts are hashed whole.
@@ -27,6 +29,7 @@ Rows that share a ``doc_id`` are documents of their own. Other columns are ignor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 from math import comb
 
@@ -45,6 +48,7 @@ DISTANCE = 4
 SHINGLE = 4
 SEED = 42
 CROWD = 2_000
+SPLITS = 3  # how often a crowd is divided by further bits
 COPIES = 1_000  # a fingerprint of more texts is joined by broadcast
 SAMPLE = 4_096  # fingerprints from which candidate counts are estimated
 PAIR_COST = 0.05  # comparing two candidates, against shuffling a row
@@ -194,28 +198,49 @@ def _link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def finer_masks(masks: list[int], order: list[int]) -> list[tuple[int, int]]:
+    """``(mask, added)``: the bits outside each mask, dealt in runs of ``order`` into parts that are added to it.
+
+    Fingerprints at most ``DISTANCE`` apart agree in at least one of the parts of a mask.
+    """
+    free = {mask: [b for b in order if not mask >> b & 1] for mask in masks}
+    return [(mask, int(_mask(part.tolist()).astype(np.int64))) for mask, bits in free.items() for part in np.array_split(bits, DISTANCE + 1)]
+
+
 def close_links(nodes: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pairs ``a, b`` of close fingerprints that connect all that are connected, from distinct ``fingerprint`` rows."""
-    total = nodes.count()
+    spark, total = nodes.sparkSession, nodes.count()
     picked = nodes.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
-    plan = allot_thresholds(picked.to_numpy(np.int64).view(np.uint64), total)
-    probes = [
-        F.struct(F.lit(i).cast("byte").alias("part"), F.lit(int(_mask(part).astype(np.int64))).alias("mask"), F.lit(flip).alias("flip"))
-        for i, (part, most) in enumerate(plan)
-        for flip in _flips(part, most)
-    ]
+    sample = picked.to_numpy(np.int64).view(np.uint64) if total else np.zeros(1, np.uint64)
+    plan = [(int(_mask(part).astype(np.int64)), _flips(part, most)) for part, most in allot_thresholds(sample, total)]
+    probes = [F.struct(F.lit(mask).alias("mask"), F.lit(flip).alias("flip")) for mask, flips in plan for flip in flips]
     probes = nodes.select("fingerprint", F.explode(F.array(*probes)).alias("p")).select(
-        "fingerprint", "p.part", F.col("fingerprint").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flip")).alias("value")
+        "fingerprint", "p.mask", F.col("fingerprint").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flip")).alias("value")
     )
-    crowds = stored(probes.groupBy("part", "value").count().where(F.col("count") > crowd).select("part", "value"), "simhash-crowds")
-    crowded = not crowds.isEmpty()
-    if crowded:
+    masks, order = [mask for mask, _ in plan], [b for part in correlated_parts(sample, DISTANCE + 1) for b in part]
+    meeting, crowded = [], False
+    for split in range(SPLITS + 1):
+        crowds = stored(probes.groupBy("mask", "value").count().where(F.col("count") > crowd).select("mask", "value"), "simhash-crowds")
+        crowded = not crowds.isEmpty()
+        if not crowded:
+            meeting.append(probes)
+            break
         crowds = broadcast_if_small(crowds)
-        inside = probes.join(crowds, ["part", "value"], "left_semi").select("fingerprint").distinct()
-        probes = probes.join(crowds, ["part", "value"], "left_anti")
-    groups = probes.groupBy("part", "value").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+        meeting.append(probes.join(crowds, ["mask", "value"], "left_anti"))
+        probes = probes.join(crowds, ["mask", "value"], "left_semi")
+        if split < SPLITS:
+            finer = finer_masks(masks, order)
+            masks = sorted({mask | added for mask, added in finer})
+            probes = probes.join(F.broadcast(spark.createDataFrame(finer, "mask long, added long")), "mask").select(
+                "fingerprint",
+                F.col("mask").bitwiseOR(F.col("added")).alias("mask"),
+                F.col("value").bitwiseOR(F.col("fingerprint").bitwiseAND(F.col("added"))).alias("value"),
+            )
+            probes = stored(probes.distinct(), "simhash-probes")
+    groups = reduce(DataFrame.union, [m.select("fingerprint", "mask", "value") for m in meeting]).groupBy("mask", "value")
+    groups = groups.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
     links = groups.select("members").mapInArrow(_link_members, "a long, b long").distinct()
-    return links.union(_midpoint_links(stored(inside, "simhash-crowded"))) if crowded else links
+    return links.union(_midpoint_links(stored(probes.select("fingerprint").distinct(), "simhash-crowded"))) if crowded else links
 
 
 def fingerprint_classes(docs: DataFrame, crowd: int = CROWD) -> DataFrame:

@@ -70,6 +70,20 @@ def test_empty_table(spark):
     assert fingerprint_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_crowd_of_unlike_fingerprints_is_divided(spark, monkeypatch):
+    """Fingerprints that share half of their bits crowd some parts; further bits tell them apart, without midpoints."""
+    def no_midpoints(nodes):
+        raise AssertionError("midpoints of fingerprints that are not close")
+
+    monkeypatch.setattr(simhash_search, "_midpoint_links", no_midpoints)
+    prints = [int(p) for p in np.random.default_rng(3).integers(0, 2**31, 300) << 32]
+    pairs = {(p, p ^ 0b1011) for p in prints[:20]}
+    nodes = spark.createDataFrame([(p,) for p in {*prints, *(b for _, b in pairs)}], "fingerprint long")
+    links = simhash_search.close_links(nodes, crowd=100).collect()
+    close = {frozenset((a, b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= DISTANCE}
+    assert not close and {frozenset((r["a"], r["b"])) for r in links} == {frozenset(p) for p in pairs}
+
+
 def test_correlated_bits_share_a_part():
     rng = np.random.default_rng(1)
     sample = rng.integers(0, 2**63, 2_000).astype(np.uint64)
