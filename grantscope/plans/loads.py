@@ -37,7 +37,7 @@ def resume_missing_pages(spark: SparkSession, root: str, max_pages: int | None =
 def full_crawl(spark: SparkSession, root: str, max_pages: int | None = None, landing: str | None = None, wave: int = api.WAVE_PAGES) -> DataFrame:
     """Crawl the archived answers of the full listing into ``landing``, by default a new landing table."""
     archive = read_table(spark, root, GRANT_PAGES).where(F.col("cache") == "full")
-    landed = api.crawl(spark, api.archived_pages(archive), landing or f"{run_dir(spark, 'full_crawl')}/grant_pages", "full", max_pages, wave=wave)
+    landed = api.crawl(spark, api.archived_pages(archive, wave), landing or f"{run_dir(spark, 'full_crawl')}/grant_pages", "full", max_pages, wave=wave)
     return landed.select("file_path", "page_num", "body")
 
 
@@ -51,7 +51,7 @@ def recent_crawl(
     """
     archive = read_table(spark, root, GRANT_PAGES).where(F.col("cache") == "recent")
     landing = landing or f"{run_dir(spark, 'recent_crawl')}/grant_pages"
-    landed = api.crawl(spark, api.archived_pages(archive), landing, "recent", max_pages, since, wave)
+    landed = api.crawl(spark, api.archived_pages(archive, wave), landing, "recent", max_pages, since, wave)
     return landed.select("file_path", "page_num", "body")
 
 

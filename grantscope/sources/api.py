@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions.variant import with_parsed_json
+from grantscope.session import run_dir
 from grantscope.sinks import manifest
 from grantscope.sources.pages import parse_pages, recent_stop_page
 
@@ -128,11 +129,26 @@ def fetch_pages(
     return fetched.select(file_path(cache, F.col("page_num")).alias("file_path"), F.lit(cache).alias("cache"), "page_num", "landed_at", "body")
 
 
-def archived_pages(archive: DataFrame) -> Fetch:
-    """Answers from stored pages of one cache instead of the live API; cut-short bodies count as failures."""
+def archived_pages(archive: DataFrame, group: int = WAVE_PAGES) -> Fetch:
+    """Answers from stored pages of one cache instead of the live API; cut-short bodies count as failures.
+
+    The archive is parsed once and kept in folders of ``group`` page numbers, so a wave reads only
+    the folders of its own pages, however large the archive is.
+    """
+    spark = archive.sparkSession
+    folder = F.floor((F.col("page_num") - 2) / group)  # as the waves, which begin with page 2
     served = with_parsed_json(archive.select("file_path", "cache", "page_num", "body"), "body", "_doc").where("_doc is not null")
-    served = served.select("file_path", "cache", "page_num", F.current_timestamp().alias("landed_at"), "body")
-    return lambda page_nums: page_nums.join(served, "page_num", "left").select(*served.columns)
+    served = served.select("file_path", "cache", "page_num", "body", folder.alias("page_group"))
+    path = f"{run_dir(spark, 'archived_pages')}/answers"
+    served.repartition("page_group").write.partitionBy("page_group").parquet(path)
+    answers = spark.read.schema("file_path string, cache string, page_num long, body string, page_group long").parquet(path)
+
+    def fetch(page_nums: DataFrame) -> DataFrame:
+        groups = [r[0] for r in page_nums.select(folder).distinct().collect()]  # one or two for a wave
+        found = answers.where(F.col("page_group").isin(groups)).withColumn("landed_at", F.current_timestamp())
+        return page_nums.join(found, "page_num", "left").select("file_path", "cache", "page_num", "landed_at", "body")
+
+    return fetch
 
 
 def landed_pages(spark: SparkSession, landing: str, cache: str) -> DataFrame:
@@ -153,8 +169,9 @@ def _land(asked: DataFrame, fetch: Fetch, landing: str, since: dt.date | None) -
     stop = recent_stop_page(served, since) if since else None
     if stop is not None:
         served = served.where(F.col("page_num") <= stop)
-    log.info("%d pages given up in this wave", answers.count() - answers.where(F.col("body").isNotNull()).count())
-    if not served.isEmpty():
+    landed, given_up = answers.agg(F.count("body"), F.count_if(F.col("body").isNull())).first()
+    log.info("%d pages given up in this wave", given_up)
+    if landed:
         manifest.append_rows(served, landing)
     return stop
 
@@ -177,10 +194,9 @@ def crawl(
     if stop is not None:
         todo = todo.where(F.col("page_num") < stop)
     todo = todo.checkpoint()
-    for first in range(2, (todo.agg(F.max("page_num")).first()[0] or 0) + 1, wave):
+    for number in sorted(r[0] for r in todo.select(F.floor((F.col("page_num") - 2) / wave)).distinct().collect()):
+        first = 2 + number * wave
         asked = todo.where(F.col("page_num").between(first, first + wave - 1))
-        if asked.isEmpty():
-            continue
         if _land(asked.repartition(partitions), fetch, landing, since) is not None:
             break
     return landed_pages(spark, landing, cache)

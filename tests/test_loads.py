@@ -37,6 +37,25 @@ def test_backfill_survives_a_stop_and_takes_late_pages(spark, data_dir, scratch)
     assert late.count() > done.count()
 
 
+def _counted(spark, pages):
+    """``pages`` and a counter of how often one of their bodies was read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(text):
+        read.add(1)
+        return text
+
+    return pages.withColumn("body", body.asNondeterministic()("body")), read
+
+
+def test_crawl_of_an_archive_reads_each_page_once(spark, scratch):
+    pages, read = _counted(spark, pages_df(spark, [page_body([record()], n, 7) for n in range(1, 8)]))
+    landed = api.crawl(spark, api.archived_pages(pages), f"{scratch}/landing", wave=2)
+    assert sorted(r["page_num"] for r in landed.collect()) == list(range(1, 8))
+    assert read.value == 7
+
+
 def test_weekly_refresh_starts_a_new_warehouse(spark, data_dir, scratch):
     root, warehouse = f"{data_dir}/sf0.001", f"{scratch}/warehouse"
     run = loads.refresh_warehouse(spark, root, warehouse=warehouse)
