@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from grantscope.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+COMMITS_AT_ONCE = 4
+
 
 def resume_missing_pages(spark: SparkSession, root: str, max_pages: int | None = None) -> DataFrame:
     """Full-crawl page numbers a restart still has to fetch."""
@@ -83,7 +87,8 @@ def chunked_backfill(
     the tag ``rows``, then the landed ``files`` they came from, which makes the commit
     count. A ``restart`` continues the newest backfill with all files that no commit covers,
     among them pages that landed late; otherwise a new backfill begins, and the rows of the
-    one before stay readable where they are. ``max_commits`` stops early, as an interrupted
+    one before stay readable where they are. The open pages are first laid out in one folder for each
+    commit, so that a commit reads only its own; some commits run at once. ``max_commits`` stops early, as an interrupted
     run would. Returns the rows of all commits.
     """
     table = target or f"{run_dir(spark, 'chunked_backfill')}/funder_tag_loads"
@@ -93,15 +98,22 @@ def chunked_backfill(
     pages = ingest.landed_pages(spark, root)
     open_pages = pages.join(_backfilled_files(spark, run), "file_path", "left_anti")
     part = F.floor((F.col("page_num") - 1) / pages_per_commit)
-    parts = sorted(r[0] for r in open_pages.select(part).distinct().collect())
+    parts = sorted(r[0] for r in open_pages.select(part).distinct().collect())[:max_commits]
     taxonomy_pairs = ingest.taxonomy(spark, root)
-    for k in parts[:max_commits]:
-        batch = open_pages.where(part == k).select(*pages.columns).checkpoint()
+    batches = f"{run_dir(spark, 'backfill_batches')}/pages"
+    laid_out = open_pages.select(*pages.columns, part.alias("commit_part")).where(F.col("commit_part").isin(parts))
+    laid_out.repartition("commit_part").write.partitionBy("commit_part").parquet(batches)
+
+    def commit_part(k: int) -> None:
+        batch = spark.read.schema(pages.schema).parquet(f"{batches}/commit_part={k}")
         commit = f"{run}/commit-{uuid.uuid4().hex}"
         stamp = dt.datetime.now(dt.timezone.utc)
         rows = ingest.tag_rows(ingest.prepared_records(batch, funder), taxonomy_pairs, stamp, url_prefix)
         rows.select(*TAG_COLUMNS).write.parquet(f"{commit}/rows")
         batch.select("file_path").write.parquet(f"{commit}/files")
+
+    with ThreadPoolExecutor(COMMITS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(commit_part), parts))
     written = [path.removesuffix("files") + "rows" for path in _finished(spark, f"{run}/commit-*/files")]
     return spark.read.schema(TAG_SCHEMA).parquet(*written) if written else spark.createDataFrame([], TAG_SCHEMA)
 

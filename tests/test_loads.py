@@ -14,7 +14,7 @@ from grantscope.plans import ingest, loads, records
 from grantscope.sinks.manifest import read_loads
 from grantscope.sinks.tables import TAG_COLUMNS
 from grantscope.sources import api
-from pages import LANDED, PAGE_SCHEMA, page_body, pages_df, record
+from pages import LANDED, PAGE_SCHEMA, TEST_TAXONOMY, page_body, pages_df, record, taxonomy_df
 
 
 def _cmp(df):
@@ -49,6 +49,14 @@ def _counted(spark, pages):
     return pages.withColumn("body", body.asNondeterministic()("body")), read
 
 
+def test_backfill_reads_each_page_once(spark, scratch, monkeypatch):
+    taxonomy_df(spark, TEST_TAXONOMY).write.parquet(f"{scratch}/keyword_taxonomy.parquet")
+    pages, read = _counted(spark, pages_df(spark, [page_body([record()], n, 6) for n in range(1, 7)]))
+    monkeypatch.setattr(loads.ingest, "landed_pages", lambda *_: pages)
+    loads.chunked_backfill(spark, scratch, pages_per_commit=2)
+    assert read.value == 6
+
+
 def test_crawl_of_an_archive_reads_each_page_once(spark, scratch):
     pages, read = _counted(spark, pages_df(spark, [page_body([record()], n, 7) for n in range(1, 8)]))
     landed = api.crawl(spark, api.archived_pages(pages), f"{scratch}/landing", wave=2)
