@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # SQL settings every job relies on: UTC calendar arithmetic, last-wins duplicate
-# JSON keys (as Python's json module does), and adaptive execution for skew.
+# JSON keys (as Python's json module does), and adaptive execution for skew. Records carry
+# long texts, so Python gets them in batches of 500: its memory then stays small at any table size.
 JOB_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from grantscope.operators import records as R
 from grantscope.operators.tagging import keyword_matcher, tag_records
+from grantscope.session import configure
 from grantscope.sources import pages as P
 from grantscope.sources.taxonomy import taxonomy_load
 from pages import TEST_TAXONOMY, page_body, pages_df, record, taxonomy_df
@@ -74,3 +78,12 @@ def test_large_taxonomy(spark):
             record(id="b", abstractText="machine", techAbstractText="", potentialImpact="learning")]
     absent = [("ML_AI", f"absent keyword {i}") for i in range(25_000)]
     assert pairs(tags_of(spark, recs, TEST_TAXONOMY + absent)) == pairs(tags_of(spark, recs))
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def batch_size(values: pd.Series) -> pd.Series:
+        return pd.Series([len(values)] * len(values))
+
+    sizes = configure(spark).range(0, 3_000, 1, 1).select(batch_size("id").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 500
