@@ -8,7 +8,7 @@ how often a project was landed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.words import BETWEEN, free_terms, keyword_words
 from grantscope.operators.tagging import with_search_text
-from grantscope.session import shared_dir
+from grantscope.session import run_dir, shared_dir
 
 TERM_FEATURES = 1 << 18
 
@@ -98,5 +98,9 @@ def missed_projects(texts: DataFrame) -> DataFrame:
         IDF(inputCol="counts", outputCol="features", minDocFreq=2),
         LogisticRegression(regParam=0.1, maxIter=30),
     ]
-    scored = Pipeline(stages=steps).fit(projects).transform(untagged)
+    # A fitted model keeps a training summary that holds the session, which can't always be sent to
+    # tasks. One that was stored and read again has none.
+    stored = f"{run_dir(texts.sparkSession, 'missed_projects')}/model"
+    Pipeline(stages=steps).fit(projects).save(stored)
+    scored = PipelineModel.load(stored).transform(untagged)
     return scored.select("project_id", "title", vector_to_array("probability")[1].alias("score"))

@@ -6,6 +6,8 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from grantscope.functions.words import terms_outside, words_around
 from grantscope.operators import vocabulary as V
@@ -108,6 +110,13 @@ def test_projects_without_their_keyword_rank_first(spark):
     assert {r["project_id"] for r in found[:5]} == {f"c{i}" for i in range(5)} and len(found) == 45
 
 
+def test_missed_projects_after_an_observed_job(spark, data_dir):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    found = vocabulary.missed_projects(spark, f"{data_dir}/sf0.001").collect()
+    assert seen.get == {"n": 3} and found and all(0 <= r["score"] <= 1 for r in found)
+
+
 def test_no_texts(spark):
     texts = V.searched_texts(spark.createDataFrame([], RECORD), keyword_matcher(taxonomy_df(spark, TEST_TAXONOMY)))
     assert V.keyword_candidates(texts).count() == V.missed_projects(texts).count() == 0
