@@ -75,4 +75,6 @@ def with_tags(records: DataFrame, keywords: Callable[[Column], Column]) -> DataF
 def tag_records(records: DataFrame, keywords: Callable[[Column], Column], keep: list[str]) -> DataFrame:
     """One row per record and contained keyword: the ``keep`` columns, ``category``, ``keyword``
     and ``found_in`` (see :func:`with_tags`). No later shuffle moves the texts."""
-    return with_tags(records, keywords).select(*keep, F.inline("tags"))
+    # A plain inline makes Spark filter out records without tags first, for which it would decode
+    # and search every text twice.
+    return with_tags(records, keywords).select(*keep, F.inline_outer("tags")).where(F.col("keyword").isNotNull())

@@ -87,3 +87,20 @@ def test_python_gets_long_texts_in_small_batches(spark):
 
     sizes = configure(spark).range(0, 3_000, 1, 1).select(batch_size("id").alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= 500
+
+
+def test_each_text_is_searched_once(spark):
+    searched = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("array<string>")
+    def found(texts: pd.Series) -> pd.Series:
+        searched.add(len(texts))
+        return texts.map(lambda text: ["mpi"] if "mpi" in text else [])
+
+    records = spark.createDataFrame(
+        [(f"p{i}", "mpi runs" if i % 2 else "garden birds", None, None) for i in range(10)],
+        "project_id string, abstract_text string, tech_abstract_text string, potential_impact string",
+    )
+    tags = tag_records(records, lambda text: F.transform(found(text), lambda k: F.struct(k.alias("keyword"), F.lit("HPC").alias("category"))), ["project_id"])
+    assert sorted(tags.collect()) == [(f"p{i}", "HPC", "mpi", "abstractText") for i in range(1, 10, 2)]
+    assert searched.value == 10
