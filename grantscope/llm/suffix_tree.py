@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.hashing import chunks
+from grantscope.llm.packed_lookup import from_planes, planes, spread
 from grantscope.llm.tables import stored
 
 END = 0
@@ -37,22 +38,7 @@ DISCOUNT = 0.5
 HELD_RUNS = 1 << 22  # runs that a task gathers before it sums them up
 MARK_BITS = 27
 
-_SPREAD = 0x9E3779B97F4A7C15
-_GATHER = pow(_SPREAD, -1, 1 << 64)
-
-
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``keys`` in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
-
-
-def spread(runs: np.ndarray) -> np.ndarray:
-    """Runs as numbers that are even over all 64 bits; a bijection."""
-    with np.errstate(over="ignore"):
-        return runs.astype(np.uint64) * np.uint64(_SPREAD)
+_GATHER = pow(int(spread(np.array([1]))[0]), -1, 1 << 64)
 
 
 def runs_of(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +73,6 @@ class Marks:
         return (self.words.view(np.uint8)[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: int, least: int) -> DataFrame:
     """``run, n`` of all runs of ``length`` that occur ``least`` times or more.
 
@@ -114,8 +91,8 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
         columns = [
             pa.array(group[cuts[:-1]]),
-            pa.array([_planes(runs[a:b]) for a, b in spans], pa.binary()),
-            pa.array([_planes(n[a:b].astype(np.uint32)) for a, b in spans], pa.binary()),
+            pa.array([planes(runs[a:b]) for a, b in spans], pa.binary()),
+            pa.array([planes(n[a:b].astype(np.uint32)) for a, b in spans], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["group", "runs", "n"])
 
@@ -142,8 +119,8 @@ def count_runs(sequences: DataFrame, length: int, marks: Marks | None, groups: i
             yield packed(held[:size])
 
     def total(group: pa.Table) -> pa.Table:
-        runs = np.concatenate([_from_planes(v.as_buffer(), np.uint64) for v in group.column("runs")])
-        n = np.concatenate([_from_planes(v.as_buffer(), np.uint32) for v in group.column("n")])
+        runs = np.concatenate([from_planes(v.as_buffer(), np.uint64) for v in group.column("runs")])
+        n = np.concatenate([from_planes(v.as_buffer(), np.uint32) for v in group.column("n")])
         order = np.argsort(runs)
         runs, n = runs[order], n[order].astype(np.int64)
         first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))

@@ -8,8 +8,8 @@ stands the add-one unigram score of the same tokens.
 
 Word counts and the tree cover the whole training part of the corpus and grow with it. Of each
 table, the entries above a fixed share of all tokens, whose number is therefore bounded, are sent
-to the tasks and cover most of each text; the rest are looked up by a join, so neither a huge
-vocabulary nor a very common word is a burden. Words are told apart by 64-bit hashes.
+to the tasks and cover most of each text; the rest meet the texts' other words and runs in packed
+groups, so neither a huge vocabulary nor a very common word is a burden. Words are told apart by 64-bit hashes.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A null or
 empty text is one end. Repeated rows are scored and learned as often as they occur. Without
@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.hashing import chunks, hash_words, word_starts
-from grantscope.llm.suffix_tree import DEPTH, END, LEAST, SYMBOLS, Marks, find, grow_tree, runs_of
+from grantscope.llm.packed_lookup import PACK, PACK_TYPE, Places, find, group_bits, sum_values, with_packs
+from grantscope.llm.suffix_tree import DEPTH, END, LEAST, SYMBOLS, Marks, grow_tree, runs_of
 from grantscope.llm.tables import stored
 
 FREQUENT = 1 << 17
@@ -37,6 +38,20 @@ OTHER = SYMBOLS - 1  # symbol of words with a rare beginning
 OWN_SYMBOLS = 30_000  # most frequent words
 BEGINNINGS = OTHER - 1 - OWN_SYMBOLS
 
+TEXTS = pa.schema(
+    {
+        "row": pa.int64(),
+        "doc_id": pa.int64(),
+        "learn": pa.bool_(),
+        "symbols": pa.binary(),
+        "n_words": pa.int64(),
+        "known": pa.int64(),
+        "weight": pa.float64(),
+        "pack": PACK_TYPE,
+    }
+)
+SCORES = pa.schema({"row": pa.int64(), "model": pa.float64(), "pack": PACK_TYPE})
+
 
 def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and beginning (its first two bytes as a number) of every word, and where texts start."""
@@ -96,22 +111,11 @@ def _assign_symbols(vocabulary: DataFrame, frequent: pa.Table, least: int) -> tu
     return WordSymbols(word[own], of_word, of_beginning), n, shared
 
 
-def _distinct_in_texts(owner: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[pa.Array, pa.Array]:
-    """Lists of each text's distinct hashes and of how often they occur in it."""
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    fresh = np.ones(len(owner), bool)
-    fresh[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    fresh = np.flatnonzero(fresh)
-    cuts = np.searchsorted(owner[fresh], np.arange(texts + 1)).astype(np.int32)
-    times = np.diff(fresh, append=len(owner)).astype(np.int32)
-    return pa.ListArray.from_arrays(cuts, pa.array(hashes[fresh])), pa.ListArray.from_arrays(cuts, pa.array(times))
-
-
-def _read_texts(frequent: np.ndarray, counts: np.ndarray, symbols: WordSymbols):
-    """Each text's symbols, sums over its frequent words, and its other words with their numbers."""
+def _read_texts(frequent: np.ndarray, counts: np.ndarray, symbols: WordSymbols, bits: int):
+    """Each text's symbols and sums over its frequent words; and packs of the other words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others = Places(bits)
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 hashes, beginnings, cuts = read_words(data, offsets)
@@ -121,42 +125,50 @@ def _read_texts(frequent: np.ndarray, counts: np.ndarray, symbols: WordSymbols):
                 owner = np.repeat(np.arange(texts), np.diff(cuts))
                 place, known = find(frequent, hashes)
                 found = counts[place[known]] if len(counts) else np.zeros(0)
+                row, doc_id, learn = (batch.column(c).slice(first, texts) for c in ("row", "doc_id", "learn"))
                 columns = [
-                    batch.column("doc_id").slice(first, texts),
-                    batch.column("learn").slice(first, texts),
+                    row,
+                    doc_id,
+                    learn,
                     pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer((2 * starts).astype(np.int32)), sequence]),
                     pa.array(np.diff(cuts)),
                     pa.array(np.bincount(owner[known][found > 0], minlength=texts), pa.int64()),
                     pa.array(np.bincount(owner[known], weights=np.log10(found + 1), minlength=texts), pa.float64()),
-                    *_distinct_in_texts(owner[~known], hashes[~known], texts),
                 ]
-                names = ["doc_id", "learn", "symbols", "n_words", "known", "weight", "word", "times"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                yield with_packs(pa.RecordBatch.from_arrays(columns, names=TEXTS.names[:-1]), TEXTS)
+                for packs in others.add(row.to_numpy(), owner[~known], hashes[~known]):
+                    yield with_packs(packs, TEXTS)
+        for packs in others.packed():
+            yield with_packs(packs, TEXTS)
 
     return read
 
 
-def _score_sequences(single: np.ndarray, frequent: pa.Table, marks: Marks | None):
-    """Sum up the weights of each text's symbols and frequent runs; list its other runs that are marked."""
+def _score_sequences(single: np.ndarray, frequent: pa.Table, marks: Marks | None, bits: int):
+    """Sum up the weights of each text's symbols and frequent runs; pack its other runs that are marked."""
     table, weights = frequent.column("run").to_numpy(), frequent.column("weight").to_numpy()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others = Places(bits)
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("symbols")):
                 symbols, texts = data.view(np.uint16).astype(np.int64), end - first
+                row = batch.column("row").slice(first, texts)
                 owner = np.repeat(np.arange(texts), np.diff(offsets) // 2)
                 model = np.bincount(owner, weights=single[symbols], minlength=texts)
-                others = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+                rest = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
                 for length in range(2, DEPTH + 2) if marks else ():
                     at, runs = runs_of(symbols, length)
                     marked = marks(runs)
                     at, runs = owner[at[marked]], runs[marked]
                     place, known = find(table, runs)
                     model += np.bincount(at[known], weights=weights[place[known]], minlength=texts)
-                    others.append((at[~known], runs[~known]))
-                lists = _distinct_in_texts(*map(np.concatenate, zip(*others, strict=True)), texts)
-                columns = [batch.column("row").slice(first, texts), pa.array(model), *lists]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "model", "run", "times"])
+                    rest.append((at[~known], runs[~known]))
+                yield with_packs(pa.RecordBatch.from_arrays([row, pa.array(model)], names=SCORES.names[:-1]), SCORES)
+                for packs in others.add(row.to_numpy(), *map(np.concatenate, zip(*rest, strict=True))):
+                    yield with_packs(packs, SCORES)
+        for packs in others.packed():
+            yield with_packs(packs, SCORES)
 
     return score
 
@@ -170,7 +182,8 @@ def score_texts(docs: DataFrame, learn: Column, least: int = LEAST, frequent_run
     texts = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     words = texts.select("text", "learn").mapInArrow(_count_words, "word long, beginning long, n long")
     vocabulary = stored(words.groupBy("word", "beginning").agg(F.sum("n").alias("n")), "vocabulary")
-    ends = texts.where("learn").count()
+    size = texts.agg(F.count_if("learn").alias("ends"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    ends, bits = size["ends"], group_bits(size["bytes"] or 0)
     facts = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     total = (facts["n"] or 0) + ends
     weight = float(np.log10(total + facts["distinct"] + (ends > 0) + 1))
@@ -179,32 +192,31 @@ def score_texts(docs: DataFrame, learn: Column, least: int = LEAST, frequent_run
     frequent = vocabulary.where(is_frequent).orderBy("word").toArrow()
     symbols, n, shared = _assign_symbols(vocabulary, frequent, least)
     n[END] = ends
-    read = _read_texts(frequent.column("word").to_numpy(), frequent.column("n").to_numpy(), symbols)
-    schema = "doc_id long, learn boolean, symbols binary, n_words long, known long, weight double, word array<long>, times array<int>"
-    rows = stored(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "text-symbols")
+    read = _read_texts(frequent.column("word").to_numpy(), frequent.column("n").to_numpy(), symbols, bits)
+    schema = f"row long, doc_id long, learn boolean, symbols binary, n_words long, known long, weight double, {PACK}"
+    found = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(read, schema), "text-symbols")
+    rows = found.where("row is not null")
 
     single, tree = grow_tree(rows.where("learn"), n, least)
     is_sent = F.col("n") * frequent_runs >= total
     sent = tree.where(is_sent).orderBy("run").select("run", F.col("weight") / np.log(10)).toDF("run", "weight").toArrow()
-    score = _score_sequences(single / np.log(10) - shared, sent, None if tree.isEmpty() else Marks(tree))
-    scored = stored(rows.select("row", "symbols").mapInArrow(score, "row long, model double, run array<long>, times array<int>"), "text-scores")
-
-    rest = rows.select("row", F.explode(F.arrays_zip("word", "times")).alias("_w")).select("row", "_w.*")
-    rest = rest.join(vocabulary.where((F.col("n") > 0) & ~is_frequent).select("word", "n"), "word")
-    rest = rest.select("row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("rare"), F.lit(0.0).alias("model"))
-    runs = scored.select("row", F.explode(F.arrays_zip("run", "times")).alias("_r")).select("row", "_r.*")
-    runs = runs.join(tree.where(~is_sent).select("run", "weight"), "run")
-    runs = runs.select("row", F.lit(0), F.lit(0.0), F.col("times") * F.col("weight") / np.log(10))
-    parts = rest.union(runs).union(scored.select("row", F.lit(0), F.lit(0.0), "model"))
+    score = _score_sequences(single / np.log(10) - shared, sent, None if tree.isEmpty() else Marks(tree), bits)
+    scored = stored(rows.select("row", "symbols").mapInArrow(score, f"row long, model double, {PACK}"), "text-scores")
+
+    rare = vocabulary.where((F.col("n") > 0) & ~is_frequent).select(F.col("word").alias("key"), F.log10(F.col("n") + 1).alias("value"))
+    rare = sum_values(found, rare, bits).select("row", F.col("found").alias("times"), F.col("value").alias("rare"), F.lit(0.0).alias("model"))
+    runs = sum_values(scored, tree.where(~is_sent).select(F.col("run").alias("key"), (F.col("weight") / np.log(10)).alias("value")), bits)
+    runs = runs.select("row", F.lit(0), F.lit(0.0), "value")
+    parts = rare.union(runs).union(scored.where("row is not null").select("row", F.lit(0), F.lit(0.0), "model"))
     parts = parts.groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum("rare").alias("rare"), F.sum("model").alias("model"))
 
-    found = F.col("weight") + F.col("rare")
+    base = F.col("weight") + F.col("rare")
     tokens = F.col("n_words") + 1
-    return rows.drop("word", "times", "symbols").join(parts, "row").select(
+    return rows.drop("symbols", "pack").join(parts, "row").select(
         "doc_id",
         tokens.alias("n_tokens"),
         (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (found + float(np.log10(ends + 1)) - tokens * weight).alias("base_score"),
-        (found + F.col("model")).alias("score"),
+        (base + float(np.log10(ends + 1)) - tokens * weight).alias("base_score"),
+        (base + F.col("model")).alias("score"),
     )
